@@ -22,7 +22,7 @@ _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 def _first_of(year: Column, month: Column) -> Column:
     return F.try_to_date(
         F.concat(year, F.lit("-"), F.lpad(month.cast("string"), 2, "0"), F.lit("-01")),
-        F.lit("yyyy-MM-dd"))
+        "yyyy-MM-dd")
 
 
 def mon_yyyy_month(text: Column) -> Column:
@@ -38,5 +38,5 @@ def issue_month(text: Column) -> Column:
     """First day of the month named by ``Mon-YYYY`` or ``YYYY-MM-DD`` text; null otherwise."""
     trimmed = F.trim(text)
     iso = F.when(F.regexp_like(trimmed, F.lit(_ISO_DATE)),
-                 F.trunc(F.try_to_date(trimmed, F.lit("yyyy-MM-dd")), "month"))
+                 F.trunc(F.try_to_date(trimmed, "yyyy-MM-dd"), "month"))
     return F.coalesce(mon_yyyy_month(text), iso)

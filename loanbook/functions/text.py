@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import unicodedata
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +27,11 @@ def normal_title(value: str | None) -> str | None:
     return " ".join(folded.split())
 
 
+# Ship this module's functions to Python workers by value, so the UDF runs on
+# executors where the package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 @F.pandas_udf(T.StringType())
 def _normal_title_udf(values: pd.Series) -> pd.Series:
     return values.map(normal_title, na_action="ignore")
