@@ -1,10 +1,12 @@
 """Column profiles of the loaded tables: nulls, blanks, NaN, distinct values, statistics.
 
-Each table is profiled in a single aggregation pass (one scan, one shuffle),
-whatever its width; the per-column results are then unpivoted into rows.
-Approximate variants use HyperLogLog++ and Greenwald-Khanna sketches, whose
-partial states merge map-side, so their cost does not grow with the number of
-distinct values.
+Each table is profiled in one scan: its rows are unpivoted into a narrow long
+form (one row per cell, see :func:`cells`) and aggregated grouped by column
+name, so the aggregation state stays small whatever the table's width, and
+partial aggregation merges it map-side before the shuffle. Approximate
+variants use HyperLogLog++ and Greenwald-Khanna sketches, whose partial states
+also merge map-side, so their cost does not grow with the number of distinct
+values.
 """
 
 from __future__ import annotations
@@ -27,20 +29,57 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def _unpivot(row: DataFrame, table: str, names: list[str], fields: list[str]) -> DataFrame:
-    """Turn one wide row of ``<field>__<column>`` values into one row per column."""
-    entries = [F.struct(F.lit(n).alias("column_name"),
-                        *[F.col(f"{f}__{n}").alias(f) for f in fields]) for n in names]
-    return (row.select(F.explode(F.array(*entries)).alias("e"))
-            .select(F.lit(table).alias("table_name"), "e.*"))
+def _is_float(dtype: T.DataType) -> bool:
+    return isinstance(dtype, (T.FloatType, T.DoubleType))
 
 
-def _is_float(df: DataFrame, name: str) -> bool:
-    return isinstance(df.schema[name].dataType, (T.FloatType, T.DoubleType))
+def _is_integral(dtype: T.DataType) -> bool:
+    return isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
 
 
-def _is_string(df: DataFrame, name: str) -> bool:
-    return isinstance(df.schema[name].dataType, T.StringType)
+def cells(df: DataFrame, names: list[str] | None = None) -> DataFrame:
+    """One row per cell, in long form: column_name, s (text), d (float), l (integer).
+
+    Exactly one of s, d, l holds the cell's value; all three are null for a
+    null cell. Float cells widen to double, which keeps every distinct value
+    distinct. Profiles aggregate this narrow form grouped by column_name, so
+    their aggregation buffers stay small however wide the table is, and the
+    unpivot is a generator pipelined into the scan, never materialised.
+    """
+    fields = [f for f in df.schema.fields if names is None or f.name in names]
+    entries = []
+    for f in fields:
+        col = F.col(f.name)
+        none = {"s": F.lit(None).cast("string"), "d": F.lit(None).cast("double"),
+                "l": F.lit(None).cast("bigint")}
+        if isinstance(f.dataType, T.StringType):
+            none["s"] = col
+        elif _is_float(f.dataType):
+            none["d"] = col.cast("double")
+        elif _is_integral(f.dataType):
+            none["l"] = col.cast("bigint")
+        else:
+            none["s"] = col.cast("string")
+        entries.append(F.struct(F.lit(f.name).alias("column_name"),
+                                none["s"].alias("s"), none["d"].alias("d"), none["l"].alias("l")))
+    return df.select(F.inline(F.array(*entries)))
+
+
+def _value_present() -> Column:
+    return F.col("s").isNotNull() | F.col("d").isNotNull() | F.col("l").isNotNull()
+
+
+def _every_column(df: DataFrame, table: str, names: list[str], per_column: DataFrame,
+                  zeros: dict[str, Column]) -> DataFrame:
+    """Attach per-column results to the list of column names, so an empty table still has its rows.
+
+    The name list is schema metadata (one row per column), joined by broadcast.
+    """
+    listing = df.sparkSession.createDataFrame([(n,) for n in names], "column_name string")
+    out = F.broadcast(listing).join(per_column, "column_name", "left")
+    filled = [F.coalesce(F.col(c), zeros[c]).alias(c) if c in zeros else F.col(c)
+              for c in per_column.columns if c != "column_name"]
+    return out.select(F.lit(table).alias("table_name"), "column_name", *filled)
 
 
 # Unicode white space as Java's (?U)\s sees it, written for DuckDB's RE2.
@@ -65,20 +104,26 @@ COLUMN_NULL_PROFILE_SQL = " UNION ALL ".join(
 
 
 def null_profile(df: DataFrame, table: str) -> DataFrame:
-    """Per column: rows, nulls, blanks (text), nans (floats) and exact distinct non-null values."""
-    aggs: list[Column] = [F.count(F.lit(1)).alias("rows")]
-    for name in df.columns:
-        col = F.col(name)
-        aggs.append(F.count(F.when(col.isNull(), 1)).alias(f"nulls__{name}"))
-        blanks = F.count(F.when(text.is_blank_text(col), 1)) if _is_string(df, name) else F.lit(0)
-        aggs.append(blanks.cast("bigint").alias(f"blanks__{name}"))
-        nans = F.count(F.when(F.isnan(col), 1)) if _is_float(df, name) else F.lit(0)
-        aggs.append(nans.cast("bigint").alias(f"nans__{name}"))
-        aggs.append(F.countDistinct(col).alias(f"distinct_values__{name}"))
-    wide = df.agg(*aggs)
-    for name in df.columns:
-        wide = wide.withColumn(f"rows__{name}", F.col("rows"))
-    return _unpivot(wide, table, df.columns, ["rows", "nulls", "blanks", "nans", "distinct_values"])
+    """Per column: rows, nulls, blanks (text), nans (floats) and exact distinct non-null values.
+
+    Two aggregations of the long form: by (column, value) first, which
+    collapses repeated values map-side, then by column over the distinct
+    values, where blank and NaN tests run once per distinct value.
+    """
+    by_value = (cells(df).groupBy("column_name", "s", "d", "l")
+                .agg(F.count(F.lit(1)).alias("n")))
+    present = _value_present()
+    per_column = by_value.groupBy("column_name").agg(
+        F.sum("n").cast("bigint").alias("rows"),
+        F.coalesce(F.sum(F.when(~present, F.col("n"))), F.lit(0)).cast("bigint").alias("nulls"),
+        F.coalesce(F.sum(F.when(text.is_blank_text(F.col("s")), F.col("n"))), F.lit(0))
+        .cast("bigint").alias("blanks"),
+        F.coalesce(F.sum(F.when(F.isnan("d"), F.col("n"))), F.lit(0)).cast("bigint").alias("nans"),
+        F.count(F.when(present, 1)).alias("distinct_values"))
+    zero = F.lit(0).cast("bigint")
+    return _every_column(df, table, df.columns, per_column,
+                         {"rows": zero, "nulls": zero, "blanks": zero, "nans": zero,
+                          "distinct_values": zero})
 
 
 def column_null_profile(tables: dict[str, DataFrame]) -> DataFrame:
@@ -104,19 +149,19 @@ NUMERIC_COLUMN_STATS_SQL = " UNION ALL ".join(
 
 def numeric_stats(df: DataFrame, table: str, names: list[str]) -> DataFrame:
     """Per numeric column (as double, nulls and NaN excluded): n, min, max, mean, stddev, zeros, negatives."""
-    aggs: list[Column] = []
-    for name in names:
-        v = F.col(name).cast("double")
-        v = F.when(~F.isnan(v), v)
-        aggs += [F.count(v).alias(f"n__{name}"),
-                 F.min(v).alias(f"min_value__{name}"),
-                 F.max(v).alias(f"max_value__{name}"),
-                 F.avg(v).alias(f"mean_value__{name}"),
-                 F.stddev_samp(v).alias(f"stddev_value__{name}"),
-                 F.count(F.when(v == 0, 1)).alias(f"zeros__{name}"),
-                 F.count(F.when(v < 0, 1)).alias(f"negatives__{name}")]
-    return _unpivot(df.agg(*aggs), table, names,
-                    ["n", "min_value", "max_value", "mean_value", "stddev_value", "zeros", "negatives"])
+    long = cells(df, names).select(
+        "column_name", F.coalesce(F.col("d"), F.col("l").cast("double")).alias("v"))
+    v = F.when(~F.isnan("v"), F.col("v"))
+    per_column = long.groupBy("column_name").agg(
+        F.count(v).alias("n"),
+        F.min(v).alias("min_value"),
+        F.max(v).alias("max_value"),
+        F.avg(v).alias("mean_value"),
+        F.stddev_samp(v).alias("stddev_value"),
+        F.count(F.when(v == 0, 1)).alias("zeros"),
+        F.count(F.when(v < 0, 1)).alias("negatives"))
+    zero = F.lit(0).cast("bigint")
+    return _every_column(df, table, names, per_column, {"n": zero, "zeros": zero, "negatives": zero})
 
 
 def numeric_column_stats(tables: dict[str, DataFrame]) -> DataFrame:
@@ -137,11 +182,13 @@ def hll_relative_sd(max_error: float) -> float:
 
 
 def approx_distinct(df: DataFrame, table: str, max_error: float = 0.05) -> DataFrame:
-    """Estimated distinct non-null values of every column (HyperLogLog++)."""
+    """Estimated distinct non-null values of every column (HyperLogLog++ over the long form)."""
     rsd = hll_relative_sd(max_error)
-    wide = df.agg(*[F.approx_count_distinct(F.col(n), rsd).alias(f"approx_distinct__{n}")
-                    for n in df.columns])
-    return _unpivot(wide, table, df.columns, ["approx_distinct"])
+    value = F.when(_value_present(), F.struct("s", "d", "l"))
+    per_column = (cells(df).groupBy("column_name")
+                  .agg(F.approx_count_distinct(value, rsd).alias("approx_distinct")))
+    return _every_column(df, table, df.columns, per_column,
+                         {"approx_distinct": F.lit(0).cast("bigint")})
 
 
 def approx_distinct_by_column(tables: dict[str, DataFrame], max_error: float = 0.05) -> DataFrame:

@@ -203,11 +203,14 @@ def top_emp_titles(customers: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` job titles with most distinct borrowers, after normalising each title.
 
     Ranked by members descending, then title ascending (code-point order).
-    Spark computes the top ``k`` per partition and merges them once.
+    The distinct count aggregates by (title, member_id) first, so a very
+    common title spreads over many tasks; Spark then computes the top ``k``
+    per partition and merges them once.
     """
-    titled = (customers.where(F.col("member_id").isNotNull() & F.col("emp_title").isNotNull())
-              .select("member_id", text.normalize_title(F.col("emp_title")).alias("title"))
-              .where(F.col("title") != ""))
+    listed = (customers.where(F.col("member_id").isNotNull() & F.col("emp_title").isNotNull())
+              .select("member_id", "emp_title"))
+    titled = (text.with_normal_title(listed, "emp_title", "title")
+              .select("member_id", "title").where(F.col("title") != ""))
     counts = titled.groupBy("title").agg(F.countDistinct("member_id").alias("members"))
     top = counts.orderBy(F.col("members").desc(), F.col("title").asc()).limit(k)
     order = Window.orderBy(F.col("members").desc(), F.col("title").asc())
