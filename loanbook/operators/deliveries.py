@@ -11,13 +11,25 @@ linear in the number of lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.functions import csv_line
 from loanbook.sources.tables import read_table
 
 
+SKIP_RESENT_FILES_SQL = """
+WITH f AS (SELECT path, regexp_extract(path, '^(.*/)', 1) AS folder, max(arrived_at) AS arrived_at,
+                  count(*) AS lines, string_agg(text, chr(10) ORDER BY line_no) AS content
+           FROM landing_lines GROUP BY path),
+o AS (SELECT folder, content, path AS original FROM (
+        SELECT *, row_number() OVER (PARTITION BY folder, content ORDER BY arrived_at, path) AS rn FROM f)
+      WHERE rn = 1)
+SELECT f.path, o.original, f.arrived_at, f.lines FROM f JOIN o USING (folder, content)
+WHERE f.path <> o.original
+"""
+
+
 def file_fingerprints(lines: DataFrame) -> DataFrame:
     """Per path: folder, arrived_at, lines and content fingerprint."""
     return (lines.groupBy("path")
@@ -38,10 +50,11 @@ def resent_files(lines: DataFrame) -> DataFrame:
     """
     prints = file_fingerprints(lines)
     group = ["folder", "lines", "_chars", "_h1", "_h2"]
-    first = Window.partitionBy(*group).orderBy("arrived_at", "path")
-    ranked = prints.withColumn("_pos", F.row_number().over(first))
-    originals = ranked.where(F.col("_pos") == 1).select(*group, F.col("path").alias("original"))
-    candidates = (ranked.where(F.col("_pos") > 1).join(originals, group)
+    # The original of each group is an aggregate (partial on every task), so a
+    # file delivered very many times never gathers its copies in one task.
+    originals = (prints.groupBy(*group)
+                 .agg(F.min_by("path", F.struct("arrived_at", "path")).alias("original")))
+    candidates = (prints.join(originals, group).where(F.col("path") != F.col("original"))
                   .select("path", "original", "arrived_at", "lines"))
     # Exact check: every line of the candidate equals the original's line with the same number.
     cand_lines = lines.select("path", "line_no", F.col("text").alias("_t")).join(

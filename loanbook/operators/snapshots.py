@@ -42,6 +42,23 @@ def latest_snapshot_key() -> Column:
     return F.struct(*fields)
 
 
+_MONTHS_LIST = "[" + ", ".join(f"'{m}'" for m in dates.MONTH_ABBREVIATIONS) + "]"
+
+LATEST_REPAYMENT_SNAPSHOT_SQL = f"""
+WITH t AS (SELECT *, trim(last_pymnt_d) AS _t FROM loans_repayments WHERE loan_id IS NOT NULL),
+m AS (SELECT *, CASE WHEN regexp_full_match(_t, '[A-Za-z]{{3}}-[0-9]{{4}}')
+                      AND list_position({_MONTHS_LIST}, lower(substr(_t, 1, 3))) IS NOT NULL
+                 THEN make_date(CAST(substr(_t, 5, 4) AS INTEGER),
+                                list_position({_MONTHS_LIST}, lower(substr(_t, 1, 3))), 1) END AS _m
+      FROM t),
+ranked AS (SELECT *, row_number() OVER (
+    PARTITION BY loan_id
+    ORDER BY _m DESC NULLS LAST, total_pymnt DESC NULLS LAST,
+             {", ".join(f"{c} ASC NULLS LAST" for c in REPAYMENT_COLUMNS)}) AS _rn FROM m)
+SELECT {", ".join(REPAYMENT_COLUMNS)} FROM ranked WHERE _rn = 1
+"""
+
+
 def latest_repayment_snapshot(repayments: DataFrame) -> DataFrame:
     """One row per non-null loan_id: its latest snapshot, columns unchanged."""
     row = F.struct(*[F.col(c) for c in REPAYMENT_COLUMNS])

@@ -7,6 +7,7 @@ catalog into a fresh scratch folder of its own.
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import sys
@@ -98,8 +99,16 @@ def assert_same_bag(actual: list[tuple], expected: list[tuple]) -> None:
         assert all(_close(x, y) for x, y in zip(ra, re_)), (ra, re_)
 
 
+def _naive_utc(value):
+    """DuckDB returns zoned timestamps; Spark (session time zone UTC) returns naive UTC ones."""
+    if isinstance(value, datetime.datetime) and value.tzinfo is not None:
+        return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    return value
+
+
 def assert_matches_sql(df, con, sql: str) -> None:
     """The Spark result equals the DuckDB result of ``sql``, columns by name and order."""
     rel = con.sql(sql)
     assert df.columns == list(rel.columns), (df.columns, rel.columns)
-    assert_same_bag(rows_of(df), [tuple(r) for r in rel.fetchall()])
+    expected = [tuple(_naive_utc(v) for v in r) for r in rel.fetchall()]
+    assert_same_bag(rows_of(df), expected)

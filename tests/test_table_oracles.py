@@ -1,4 +1,4 @@
-"""Reports, quality checks and profiles over the loaded tables, checked against DuckDB.
+"""Reports, checks and profiles over the loaded tables and the landing feed, checked against DuckDB.
 
 Each query's reference SQL sits beside its code; here both engines run over
 the same parquet tables, on the regular tables and on the odd copy that
@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_matches_sql, data_dir, duck
-from loanbook.operators import profiling, quality, reports
+from loanbook.operators import deliveries, diagnostics, profiling, quality, reports, snapshots
 
 CASES = {
     "loan_repayment_join": (reports.loan_repayment_join_job, reports.LOAN_REPAYMENT_JOIN_SQL),
@@ -28,6 +28,12 @@ CASES = {
     "dedup_loans_table": (quality.dedup_loans_table_job, quality.DEDUP_LOANS_TABLE_SQL),
     "column_null_profile": (profiling.column_null_profile_job, profiling.COLUMN_NULL_PROFILE_SQL),
     "numeric_column_stats": (profiling.numeric_column_stats_job, profiling.NUMERIC_COLUMN_STATS_SQL),
+    "latest_repayment_snapshot": (snapshots.latest_repayment_snapshot_job,
+                                  snapshots.LATEST_REPAYMENT_SNAPSHOT_SQL),
+    "header_mismatch_by_file": (diagnostics.header_mismatch_by_file_job,
+                                diagnostics.HEADER_MISMATCH_BY_FILE_SQL),
+    "file_row_counts": (diagnostics.file_row_counts_job, diagnostics.FILE_ROW_COUNTS_SQL),
+    "skip_resent_files": (deliveries.skip_resent_files_job, deliveries.SKIP_RESENT_FILES_SQL),
 }
 
 
