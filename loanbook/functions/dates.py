@@ -19,19 +19,24 @@ _MON_YYYY = r"^([A-Za-z]{3})-([0-9]{4})$"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-def _first_of(year: Column, month: Column) -> Column:
-    return F.try_to_date(
-        F.concat(year, F.lit("-"), F.lpad(month.cast("string"), 2, "0"), F.lit("-01")),
-        "yyyy-MM-dd")
+def mon_yyyy_index(text: Column) -> Column:
+    """Months since year 0 (``year * 12 + month - 1``) of a ``Mon-YYYY`` text; null otherwise.
+
+    Any case and outer spaces are accepted. Plain substrings and an array
+    lookup, so the parse stays inside generated code.
+    """
+    trimmed = F.trim(text)
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]),
+                             F.lower(F.substring(trimmed, 1, 3)))
+    year = F.substring(trimmed, 5, 4).cast("int")
+    return F.when(F.regexp_like(trimmed, F.lit(_MON_YYYY)) & (month > 0),
+                  year * 12 + month.cast("int") - 1)
 
 
 def mon_yyyy_month(text: Column) -> Column:
     """First day of the month a ``Mon-YYYY`` text names (any case, outer spaces ignored)."""
-    trimmed = F.trim(text)
-    abbrev = F.lower(F.regexp_extract(trimmed, _MON_YYYY, 1))
-    year = F.regexp_extract(trimmed, _MON_YYYY, 2)
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), abbrev)
-    return F.when(F.regexp_like(trimmed, F.lit(_MON_YYYY)) & (month > 0), _first_of(year, month))
+    index = mon_yyyy_index(text)
+    return F.make_date(F.floor(index / 12).cast("int"), (index % 12 + 1).cast("int"), F.lit(1))
 
 
 def issue_month(text: Column) -> Column:

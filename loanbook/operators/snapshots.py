@@ -19,27 +19,24 @@ from loanbook.sources.tables import read_table
 REPAYMENT_COLUMNS = schemas.columns("loans_repayments")
 
 
-def _asc_nulls_last(name: str) -> list[Column]:
-    return [F.col(name).isNull().alias(f"_null_{name}"), F.col(name).alias(f"_v_{name}")]
-
-
-def latest_snapshot_key() -> Column:
-    """Sort key whose minimum is the preferred row of a loan.
+def latest_snapshot_key() -> list[Column]:
+    """Fields of a struct whose minimum is the preferred row of a loan.
 
     Latest ``last_pymnt_d`` month first (rows without a month last), then the
     larger total_pymnt (nulls last; NaN counts as the largest value), then the
-    smallest row comparing the columns in file order, nulls last.
+    smallest row comparing the columns in file order, nulls last. The month is
+    parsed once per row; each repayment column appears once, so the minimum
+    carries the winning row itself.
     """
-    month = dates.mon_yyyy_month(F.col("last_pymnt_d"))
+    days = dates.mon_yyyy_index(F.col("last_pymnt_d"))
     paid = F.col("total_pymnt").cast("double")
-    fields = [month.isNull().alias("_no_month"),
-              (-F.datediff(month, F.lit("1970-01-01"))).alias("_month"),
+    fields = [F.isnull(days).alias("_no_month"), (-days).alias("_month"),
               paid.isNull().alias("_no_paid"),
               (~F.isnan(paid)).alias("_not_nan"),
               F.when(~F.isnan(paid), -paid).alias("_paid")]
     for name in REPAYMENT_COLUMNS:
-        fields += _asc_nulls_last(name)
-    return F.struct(*fields)
+        fields += [F.col(name).isNull().alias(f"_null_{name}"), F.col(name)]
+    return fields
 
 
 _MONTHS_LIST = "[" + ", ".join(f"'{m}'" for m in dates.MONTH_ABBREVIATIONS) + "]"
@@ -60,12 +57,16 @@ SELECT {", ".join(REPAYMENT_COLUMNS)} FROM ranked WHERE _rn = 1
 
 
 def latest_repayment_snapshot(repayments: DataFrame) -> DataFrame:
-    """One row per non-null loan_id: its latest snapshot, columns unchanged."""
-    row = F.struct(*[F.col(c) for c in REPAYMENT_COLUMNS])
-    best = (repayments.where(F.col("loan_id").isNotNull())
-            .groupBy("loan_id")
-            .agg(F.min_by(row, latest_snapshot_key()).alias("row")))
-    return best.select("row.*")
+    """One row per non-null loan_id: its latest snapshot, columns unchanged.
+
+    The preference key is computed in a projection before the aggregate, and
+    the aggregate is a plain ``min`` of one struct per row, combined partially
+    on every task before the shuffle on loan_id.
+    """
+    keyed = (repayments.where(F.col("loan_id").isNotNull())
+             .select(F.col("loan_id").alias("_key"), F.struct(*latest_snapshot_key()).alias("_pref")))
+    best = keyed.groupBy("_key").agg(F.min("_pref").alias("_pref"))
+    return best.select(*[F.col(f"_pref.{name}").alias(name) for name in REPAYMENT_COLUMNS])
 
 
 def write_latest_repayment_snapshot(spark: SparkSession, repayments: DataFrame, target: str) -> DataFrame:
