@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_matches_sql, data_dir, duck
-from loanbook.operators import deliveries, diagnostics, profiling, quality, reports, snapshots
+from loanbook.operators import credit_risk, deliveries, diagnostics, profiling, quality, reports, snapshots
 
 CASES = {
     "loan_repayment_join": (reports.loan_repayment_join_job, reports.LOAN_REPAYMENT_JOIN_SQL),
@@ -43,3 +43,21 @@ def test_matches_reference_sql(spark, folder, name):
     job, sql = CASES[name]
     tables = data_dir(folder)
     assert_matches_sql(job(spark, tables), duck(tables), sql)
+
+
+CREDIT_RISK_CASES = {
+    "grade_default_rates": (credit_risk.grade_default_rates_job, credit_risk.GRADE_DEFAULT_RATES_SQL),
+    "delinquency_vs_outcome": (credit_risk.delinquency_vs_outcome_job,
+                               credit_risk.DELINQUENCY_VS_OUTCOME_SQL),
+    "vintage_repayment_curve": (credit_risk.vintage_repayment_curve_job,
+                                credit_risk.VINTAGE_REPAYMENT_CURVE_SQL),
+    "state_exposure": (credit_risk.state_exposure_job, credit_risk.STATE_EXPOSURE_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CREDIT_RISK_CASES))
+def test_credit_risk_matches_reference_sql(spark, folder, name):
+    job, sql = CREDIT_RISK_CASES[name]
+    tables = data_dir(folder)
+    assert_matches_sql(job(spark, tables), duck(tables), sql)
