@@ -217,7 +217,9 @@ def delinquency_vs_outcome_job(spark: SparkSession, tables_dir: str) -> DataFram
 # ---------------------------------------------------------------- repayment by cohort
 
 def loans_with_latest_repayment(loans: DataFrame, repayments: DataFrame) -> DataFrame:
-    """Distinct loan rows with the latest snapshot's principal repaid (null when none exists).
+    """Distinct loan rows with the latest snapshot's principal, interest and late fees received.
+
+    The received amounts are null when the loan has no repayment row.
 
     The snapshot side holds one row per loan_id, so the join never
     multiplies loan rows; a loan_id repeated on the left is split by
@@ -225,6 +227,7 @@ def loans_with_latest_repayment(loans: DataFrame, repayments: DataFrame) -> Data
     """
     principal = latest_repayment_snapshot(repayments).select(
         "loan_id", _double("total_rec_prncp").alias("principal_repaid"),
+        _double("total_rec_int").alias("interest"), _double("total_rec_late_fee").alias("late_fees"),
         F.lit(True).alias("has_repayment"))
     return loans.distinct().join(principal, "loan_id", "left")
 
@@ -348,3 +351,109 @@ def state_exposure_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state_exposure(read_table(spark, tables_dir, "loans"),
                           read_table(spark, tables_dir, "customers"),
                           read_table(spark, tables_dir, "loans_repayments"))
+
+
+# ---------------------------------------------------------------- by purpose
+
+def normal_purpose(purpose: Column) -> Column:
+    """The loan purpose trimmed and lower-cased; empty text becomes null."""
+    p = F.lower(F.trim(purpose))
+    return F.when(p != "", p)
+
+
+PURPOSE_DEFAULT_RATES_SQL = f"""
+WITH l AS (SELECT DISTINCT * FROM loans),
+     p AS (SELECT *, CASE WHEN lower(trim(purpose)) <> '' THEN lower(trim(purpose)) END AS purpose_n FROM l)
+SELECT purpose_n AS purpose, count(*) AS loans,
+       count(*) FILTER (WHERE trim(loan_status) IN ({_FINISHED_SQL})) AS finished_loans,
+       count(*) FILTER (WHERE trim(loan_status) IN ({_BAD_SQL})) AS bad_loans,
+       CASE WHEN count(*) FILTER (WHERE trim(loan_status) IN ({_FINISHED_SQL})) > 0
+            THEN count(*) FILTER (WHERE trim(loan_status) IN ({_BAD_SQL}))
+                 / count(*) FILTER (WHERE trim(loan_status) IN ({_FINISHED_SQL})) END AS bad_rate,
+       sum(CAST(funded_amnt AS DOUBLE)) AS funded_total,
+       coalesce(sum(CAST(funded_amnt AS DOUBLE)) FILTER (WHERE trim(loan_status) IN ({_BAD_SQL})), 0)
+           AS bad_funded
+FROM p GROUP BY purpose_n
+"""
+
+
+def purpose_default_rates(loans: DataFrame) -> DataFrame:
+    """Per loan purpose: loans, finished and bad loans, bad rate and funded sums.
+
+    Purposes are few, so each is a hot key; the aggregate folds them on every
+    task before the shuffle, leaving a handful of rows per task to move.
+    """
+    funded = _double("funded_amnt")
+    bad = is_bad(F.col("loan_status"))
+    grouped = (loans.distinct()
+               .groupBy(normal_purpose(F.col("purpose")).alias("purpose"))
+               .agg(F.count(F.lit(1)).alias("loans"),
+                    F.count(F.when(is_finished(F.col("loan_status")), 1)).alias("finished_loans"),
+                    F.count(F.when(bad, 1)).alias("bad_loans"),
+                    F.sum(funded).alias("funded_total"),
+                    F.coalesce(F.sum(F.when(bad, funded)), F.lit(0.0)).alias("bad_funded")))
+    return _finish(grouped, ["purpose"])
+
+
+def purpose_default_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return purpose_default_rates(read_table(spark, tables_dir, "loans"))
+
+
+# ---------------------------------------------------------------- yield by grade
+
+INTEREST_YIELD_BY_GRADE_SQL = f"""
+WITH s AS ({LATEST_REPAYMENT_SNAPSHOT_SQL}),
+     c AS (SELECT member_id, upper(trim(grade)) AS g, upper(trim(sub_grade)) AS s FROM customers
+           WHERE member_id IS NOT NULL AND grade IS NOT NULL AND trim(grade) <> ''),
+     g AS (SELECT member_id, min(g) AS grade FROM c GROUP BY member_id),
+     l AS (SELECT DISTINCT * FROM loans),
+     j AS (SELECT l.member_id, CAST(l.funded_amnt AS DOUBLE) AS funded, s.loan_id AS s_id,
+                  CAST(s.total_rec_prncp AS DOUBLE) AS prncp, CAST(s.total_rec_int AS DOUBLE) AS intr,
+                  CAST(s.total_rec_late_fee AS DOUBLE) AS fee
+           FROM l LEFT JOIN s ON l.loan_id = s.loan_id)
+SELECT g.grade, count(*) AS loans, count(j.s_id) AS loans_with_repayment,
+       sum(j.funded) AS funded_total,
+       coalesce(sum(j.prncp), 0) AS principal_repaid,
+       coalesce(sum(j.intr), 0) AS interest_received,
+       coalesce(sum(j.fee), 0) AS late_fees_received,
+       CASE WHEN sum(j.funded) > 0 THEN coalesce(sum(j.intr), 0) / sum(j.funded) END AS interest_to_funded
+FROM j LEFT JOIN g ON j.member_id = g.member_id
+GROUP BY g.grade
+"""
+
+
+def interest_yield_by_grade(loans: DataFrame, customers: DataFrame, repayments: DataFrame) -> DataFrame:
+    """Per borrower grade: funded total, principal, interest and late fees received, interest over funded.
+
+    Repayment totals come from each loan's latest snapshot; loans without one
+    add nothing received. Totals are summed per borrower before the grade is
+    attached, so a broker account reaches the join as one row.
+    """
+    joined = loans_with_latest_repayment(loans, repayments)
+    per_member = (joined.groupBy("member_id")
+                  .agg(F.count(F.lit(1)).alias("n"),
+                       F.count("has_repayment").alias("with"),
+                       F.sum(_double("funded_amnt")).alias("funded"),
+                       F.sum("principal_repaid").alias("prncp"),
+                       F.sum("interest").alias("intr"),
+                       F.sum("late_fees").alias("fee")))
+    grades = member_ratings(customers).select("member_id", "grade")
+    per_grade = (per_member.join(grades, "member_id", "left")
+                 .groupBy("grade")
+                 .agg(F.sum("n").alias("loans"),
+                      F.sum("with").alias("loans_with_repayment"),
+                      F.sum("funded").alias("funded_total"),
+                      F.coalesce(F.sum("prncp"), F.lit(0.0)).alias("principal_repaid"),
+                      F.coalesce(F.sum("intr"), F.lit(0.0)).alias("interest_received"),
+                      F.coalesce(F.sum("fee"), F.lit(0.0)).alias("late_fees_received")))
+    return per_grade.select("grade", "loans", "loans_with_repayment", "funded_total", "principal_repaid",
+                            "interest_received", "late_fees_received",
+                            F.when(F.col("funded_total") > 0,
+                                   F.col("interest_received") / F.col("funded_total"))
+                            .alias("interest_to_funded"))
+
+
+def interest_yield_by_grade_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return interest_yield_by_grade(read_table(spark, tables_dir, "loans"),
+                                   read_table(spark, tables_dir, "customers"),
+                                   read_table(spark, tables_dir, "loans_repayments"))

@@ -52,6 +52,9 @@ CREDIT_RISK_CASES = {
     "vintage_repayment_curve": (credit_risk.vintage_repayment_curve_job,
                                 credit_risk.VINTAGE_REPAYMENT_CURVE_SQL),
     "state_exposure": (credit_risk.state_exposure_job, credit_risk.STATE_EXPOSURE_SQL),
+    "purpose_default_rates": (credit_risk.purpose_default_rates_job, credit_risk.PURPOSE_DEFAULT_RATES_SQL),
+    "interest_yield_by_grade": (credit_risk.interest_yield_by_grade_job,
+                                credit_risk.INTEREST_YIELD_BY_GRADE_SQL),
 }
 
 
