@@ -457,3 +457,84 @@ def interest_yield_by_grade_job(spark: SparkSession, tables_dir: str) -> DataFra
     return interest_yield_by_grade(read_table(spark, tables_dir, "loans"),
                                    read_table(spark, tables_dir, "customers"),
                                    read_table(spark, tables_dir, "loans_repayments"))
+
+
+# ---------------------------------------------------------------- by affordability
+
+# Upper bounds of the payment-to-income bands: a year of instalments over the
+# borrower's annual income, below 10%, 10-20%, 20-30%, and 30% or more.
+PAYMENT_TO_INCOME_BANDS = ((0.10, "under_10pct"), (0.20, "10_to_20pct"), (0.30, "20_to_30pct"))
+PAYMENT_TO_INCOME_TOP = "30pct_or_more"
+
+
+def member_incomes(customers: DataFrame) -> DataFrame:
+    """One annual income per member_id: the largest finite, positive annual_inc listed."""
+    income = _double("annual_inc")
+    usable = F.when(~F.isnan(income) & (F.abs(income) != float("inf")) & (income > 0), income)
+    return (customers.where(F.col("member_id").isNotNull())
+            .groupBy("member_id").agg(F.max(usable).alias("annual_inc"))
+            .where(F.col("annual_inc").isNotNull()))
+
+
+def payment_to_income_band(ratio: Column) -> Column:
+    band = F.when(ratio.isNull(), "unknown")
+    for bound, name in PAYMENT_TO_INCOME_BANDS:
+        band = band.when(ratio < bound, name)
+    return band.otherwise(PAYMENT_TO_INCOME_TOP)
+
+
+def _band_sql(ratio: str) -> str:
+    cases = " ".join(f"WHEN {ratio} < {bound} THEN '{name}'" for bound, name in PAYMENT_TO_INCOME_BANDS)
+    return f"CASE WHEN {ratio} IS NULL THEN 'unknown' {cases} ELSE '{PAYMENT_TO_INCOME_TOP}' END"
+
+
+AFFORDABILITY_DEFAULT_RATES_SQL = f"""
+WITH inc AS (SELECT member_id,
+                    max(CAST(annual_inc AS DOUBLE)) FILTER (WHERE NOT isnan(annual_inc) AND NOT isinf(annual_inc)
+                                                             AND annual_inc > 0) AS annual_inc
+             FROM customers WHERE member_id IS NOT NULL GROUP BY member_id),
+     l AS (SELECT DISTINCT * FROM loans),
+     r AS (SELECT l.*, CASE WHEN NOT isnan(l.installment) AND NOT isinf(l.installment) AND l.installment >= 0
+                            THEN CAST(l.installment AS DOUBLE) * 12 / inc.annual_inc END AS ratio
+           FROM l LEFT JOIN inc ON l.member_id = inc.member_id),
+     b AS (SELECT *, {_band_sql("ratio")} AS payment_to_income FROM r)
+SELECT payment_to_income, count(*) AS loans,
+       count(*) FILTER (WHERE trim(loan_status) IN ({_FINISHED_SQL})) AS finished_loans,
+       count(*) FILTER (WHERE trim(loan_status) IN ({_BAD_SQL})) AS bad_loans,
+       CASE WHEN count(*) FILTER (WHERE trim(loan_status) IN ({_FINISHED_SQL})) > 0
+            THEN count(*) FILTER (WHERE trim(loan_status) IN ({_BAD_SQL}))
+                 / count(*) FILTER (WHERE trim(loan_status) IN ({_FINISHED_SQL})) END AS bad_rate,
+       sum(CAST(funded_amnt AS DOUBLE)) AS funded_total,
+       coalesce(sum(CAST(funded_amnt AS DOUBLE)) FILTER (WHERE trim(loan_status) IN ({_BAD_SQL})), 0)
+           AS bad_funded
+FROM b GROUP BY payment_to_income
+"""
+
+
+def affordability_default_rates(loans: DataFrame, customers: DataFrame) -> DataFrame:
+    """Loan outcomes per band of payment to income: twelve instalments over the annual income.
+
+    The income is the borrower's largest usable listed income; a loan whose
+    borrower has none, or whose instalment is missing, negative or not
+    finite, falls in "unknown". Incomes are one row per member, so the join
+    never multiplies loans; a hot member's loans are split by AQE's skew
+    handling, and the band aggregate folds them on every task.
+    """
+    funded = _double("funded_amnt")
+    bad = is_bad(F.col("loan_status"))
+    pay = _double("installment")
+    usable_pay = F.when(~F.isnan(pay) & (F.abs(pay) != float("inf")) & (pay >= 0), pay)
+    joined = loans.distinct().join(member_incomes(customers), "member_id", "left")
+    grouped = (joined.groupBy(payment_to_income_band(usable_pay * 12 / F.col("annual_inc"))
+                              .alias("payment_to_income"))
+               .agg(F.count(F.lit(1)).alias("loans"),
+                    F.count(F.when(is_finished(F.col("loan_status")), 1)).alias("finished_loans"),
+                    F.count(F.when(bad, 1)).alias("bad_loans"),
+                    F.sum(funded).alias("funded_total"),
+                    F.coalesce(F.sum(F.when(bad, funded)), F.lit(0.0)).alias("bad_funded")))
+    return _finish(grouped, ["payment_to_income"])
+
+
+def affordability_default_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return affordability_default_rates(read_table(spark, tables_dir, "loans"),
+                                       read_table(spark, tables_dir, "customers"))

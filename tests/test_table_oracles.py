@@ -55,6 +55,8 @@ CREDIT_RISK_CASES = {
     "purpose_default_rates": (credit_risk.purpose_default_rates_job, credit_risk.PURPOSE_DEFAULT_RATES_SQL),
     "interest_yield_by_grade": (credit_risk.interest_yield_by_grade_job,
                                 credit_risk.INTEREST_YIELD_BY_GRADE_SQL),
+    "affordability_default_rates": (credit_risk.affordability_default_rates_job,
+                                    credit_risk.AFFORDABILITY_DEFAULT_RATES_SQL),
 }
 
 
