@@ -144,3 +144,65 @@ def test_default_model_beats_chance_and_scores_running_loans(spark):
     bounds = scored.agg(F.min("p_default"), F.max("p_default"), F.count("p_default")).first()
     assert 0.0 <= bounds[0] <= bounds[1] <= 1.0
     assert bounds[2] == running
+
+
+def _is_blank(text: str) -> bool:
+    return all(ord(ch) <= 0x20 for ch in text)
+
+
+def brute_force_quarantine(spark, tables: str, dataset: str, root: str) -> list[tuple]:
+    """Reasons per landed line, each taken from the file reader reading that file alone.
+
+    The file is read typed, as text, and as text with a corrupt-record column,
+    which the reader fills exactly when a line's field count differs from the
+    schema's width.
+    """
+    location = _prod_location(spark, tables, dataset)
+    lines = landing.data_lines(read_table(spark, tables, "landing_lines"), location)
+    files: dict[str, list[tuple[int, str]]] = defaultdict(list)
+    for r in lines.select("path", "line_no", "text").collect():
+        files[r["path"]].append((r["line_no"], r["text"]))
+    names = schemas.columns(dataset)
+    as_text = T.StructType([T.StructField(c, T.StringType()) for c in names])
+    checked = T.StructType(as_text.fields + [T.StructField("_corrupt_record", T.StringType())])
+    out = []
+    for path, numbered in files.items():
+        numbered.sort()
+        local = f"{root}/{dataset}/{path}"
+        _write_file(local, [t for _, t in numbered])
+        read = spark.read.format("csv").options(**schemas.CSV_OPTIONS)
+        typed = read.schema(schemas.schema(dataset)).load(local).collect()
+        raw = read.schema(as_text).load(local).collect()
+        counted = (read.schema(checked).option("columnNameOfCorruptRecord", "_corrupt_record")
+                   .load(local).collect())
+        first = numbered[0][1].removesuffix("\r")
+        body = [(n, t.removesuffix("\r")) for n, t in numbered[1:] if not _is_blank(t)]
+        assert len(body) == len(typed) == len(raw) == len(counted)
+        for (line_no, text), t_row, r_row, c_row in zip(body, typed, raw, counted):
+            if text == first:
+                reason = "header"
+            elif c_row["_corrupt_record"] is not None:
+                reason = "field_count"
+            elif any(r_row[c] is not None and t_row[c] is None for c in names):
+                reason = "bad_value"
+            else:
+                continue
+            out.append((dataset, path, line_no, text, reason))
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quarantine_matches_the_file_reader(spark, folder, scratch):
+    tables = data_dir(folder)
+    root = tempfile.mkdtemp(prefix="quarantine-", dir=scratch)
+    expected = [row for d in schemas.DATASETS for row in brute_force_quarantine(spark, tables, d, root)]
+    target = tempfile.mkdtemp(prefix="quarantine-out-", dir=scratch)
+    got = diagnostics.quarantine_bad_rows_job(spark, tables, target=target)
+    assert got.columns == ["dataset", "path", "line_no", "text", "reason"]
+    assert_same_bag(rows_of(got), expected)
+    for dataset in schemas.DATASETS:
+        clean = spark.read.parquet(f"{target}/clean/{dataset}")
+        quarantined = sum(1 for row in expected if row[0] == dataset)
+        assert clean.count() + quarantined == landing.parsed_lines(
+            landing.data_lines(read_table(spark, tables, "landing_lines"),
+                               _prod_location(spark, tables, dataset)), dataset).count()
