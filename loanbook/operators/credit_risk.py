@@ -538,3 +538,75 @@ def affordability_default_rates(loans: DataFrame, customers: DataFrame) -> DataF
 def affordability_default_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return affordability_default_rates(read_table(spark, tables_dir, "loans"),
                                        read_table(spark, tables_dir, "customers"))
+
+
+# ---------------------------------------------------------------- early payoff
+
+def term_months(term: Column) -> Column:
+    """The number in a term text such as " 36 months"; null when there is none."""
+    digits = F.regexp_extract(term, r"(\d+)", 1)
+    return F.when(digits != "", digits.try_cast("int"))
+
+
+def _month_index(day: Column) -> Column:
+    return F.year(day) * 12 + F.month(day) - 1
+
+
+_MONTHS_LIST = "[" + ", ".join(f"'{m}'" for m in dates.MONTH_ABBREVIATIONS) + "]"
+
+
+EARLY_PAYOFF_BY_TERM_SQL = f"""
+WITH s AS ({LATEST_REPAYMENT_SNAPSHOT_SQL}),
+     l AS (SELECT DISTINCT * FROM loans WHERE trim(loan_status) IN ({_sql_list(GOOD_STATUSES)})),
+     j AS (SELECT l.term, l.issue_d, s.last_pymnt_d FROM l LEFT JOIN s ON l.loan_id = s.loan_id),
+     t AS (SELECT *, trim(issue_d) AS ti, trim(last_pymnt_d) AS tp,
+                  CASE WHEN regexp_extract(term, '([0-9]+)', 1) <> ''
+                       THEN TRY_CAST(regexp_extract(term, '([0-9]+)', 1) AS INTEGER) END AS term_months FROM j),
+     m AS (SELECT *,
+       CASE WHEN regexp_full_match(ti, '[A-Za-z]{{3}}-[0-9]{{4}}') AND list_position({_MONTHS_LIST}, lower(substr(ti, 1, 3))) IS NOT NULL
+              THEN CAST(substr(ti, 5, 4) AS INTEGER) * 12 + list_position({_MONTHS_LIST}, lower(substr(ti, 1, 3))) - 1
+            WHEN regexp_full_match(ti, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_cast(ti AS DATE) IS NOT NULL
+              THEN year(try_cast(ti AS DATE)) * 12 + month(try_cast(ti AS DATE)) - 1 END AS issued,
+       CASE WHEN regexp_full_match(tp, '[A-Za-z]{{3}}-[0-9]{{4}}') AND list_position({_MONTHS_LIST}, lower(substr(tp, 1, 3))) IS NOT NULL
+              THEN CAST(substr(tp, 5, 4) AS INTEGER) * 12 + list_position({_MONTHS_LIST}, lower(substr(tp, 1, 3))) - 1
+            END AS last_paid FROM t),
+     d AS (SELECT term_months, last_paid - issued AS months_to_payoff FROM m)
+SELECT term_months, count(*) AS paid_off_loans, count(months_to_payoff) AS dated_loans,
+       count(*) FILTER (WHERE months_to_payoff < term_months) AS early_payoffs,
+       CASE WHEN count(months_to_payoff) > 0
+            THEN count(*) FILTER (WHERE months_to_payoff < term_months) / count(months_to_payoff) END
+           AS early_share,
+       avg(months_to_payoff) AS avg_months_to_payoff
+FROM d GROUP BY term_months
+"""
+
+
+def early_payoff_by_term(loans: DataFrame, repayments: DataFrame) -> DataFrame:
+    """Per loan term: fully paid loans, how many were paid off before the term ran out, and how fast.
+
+    Months to payoff run from the issue month to the last payment month of the
+    loan's latest repayment snapshot; loans missing either month are counted
+    as paid off but left out of the dated figures. A loan is an early payoff
+    when its months to payoff fall short of its term. The early share is over
+    dated loans.
+    """
+    paid = loans.where(F.coalesce(F.trim("loan_status").isin(*GOOD_STATUSES), F.lit(False)))
+    last = latest_repayment_snapshot(repayments).select("loan_id", "last_pymnt_d")
+    joined = paid.distinct().join(last, "loan_id", "left")
+    to_payoff = (dates.mon_yyyy_index(F.col("last_pymnt_d"))
+                 - _month_index(dates.issue_month(F.col("issue_d"))))
+    dated = joined.select(term_months(F.col("term")).alias("term_months"),
+                          to_payoff.alias("months_to_payoff"))
+    grouped = dated.groupBy("term_months").agg(
+        F.count(F.lit(1)).alias("paid_off_loans"),
+        F.count("months_to_payoff").alias("dated_loans"),
+        F.count(F.when(F.col("months_to_payoff") < F.col("term_months"), 1)).alias("early_payoffs"),
+        F.avg("months_to_payoff").alias("avg_months_to_payoff"))
+    return grouped.select("term_months", "paid_off_loans", "dated_loans", "early_payoffs",
+                          _rate("early_payoffs", "dated_loans").alias("early_share"),
+                          "avg_months_to_payoff")
+
+
+def early_payoff_by_term_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return early_payoff_by_term(read_table(spark, tables_dir, "loans"),
+                                read_table(spark, tables_dir, "loans_repayments"))

@@ -57,6 +57,7 @@ CREDIT_RISK_CASES = {
                                 credit_risk.INTEREST_YIELD_BY_GRADE_SQL),
     "affordability_default_rates": (credit_risk.affordability_default_rates_job,
                                     credit_risk.AFFORDABILITY_DEFAULT_RATES_SQL),
+    "early_payoff_by_term": (credit_risk.early_payoff_by_term_job, credit_risk.EARLY_PAYOFF_BY_TERM_SQL),
 }
 
 
