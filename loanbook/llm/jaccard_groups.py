@@ -1,14 +1,15 @@
 """Similar documents by the Jaccard similarity of their word shingles, with a token-group matrix.
 
 1. Documents with equal shingle sets are one class, led by its smallest id.
-2. Of each leader only the shingles that must meet a partner's are looked at:
-   with all shingles in one common order, two sets as similar as asked share one
-   among the first few of each. Rare shingles come first in that order, so
-   passages that many documents share play no part. How rare they are is
-   estimated by a sketch of fixed size over all documents; any order is right.
-3. Leaders that share such shingles are partitioned into groups of similar
-   documents, of bounded size. The matrix says which shingles occur in which
-   group; only pairs of groups that share one are opened.
+2. Of each leader only the leading shingles are looked at: with all shingles in
+   one common order, two sets as similar as asked share a known number among the
+   first few of each. Rare shingles come first in that order, so passages that
+   many documents share play little part. How rare they are is estimated by a
+   sketch of fixed size over all documents; any order is right.
+3. Leaders with enough shared leading shingles are partitioned into groups of
+   similar documents of like length, of bounded size. The matrix says which
+   leading shingles occur in which group; it bounds the overlap of the documents
+   of two groups, and only pairs of groups that can hold a link are opened.
 4. In an opened pair, a document whose overlap with the union of the other
    group's shingles is too small for any member is passed over; the others are
    compared with the members exactly. Each pair of groups reports how its
@@ -67,29 +68,73 @@ def _rarity(prints: DataFrame) -> np.ndarray:
     return (4 * np.log2(counts + 1)).astype(np.uint8)
 
 
+def spare(size, percent: int):
+    """How many shingles of a set of ``size`` a partner may lack. Works on numbers and columns."""
+    return size - (percent * size + 99 - (percent * size + 99) % 100) / 100
+
+
+def shared_leaders(size, percent: int):
+    """How many leading shingles a set of ``size`` shares with any partner of its size or more.
+
+    A set leads with ``spare + shared_leaders`` shingles. All but ``spare`` of
+    either set are common, so that many of the leading ones are.
+    """
+    allowed = spare(size, percent)
+    return 1 + (allowed - allowed % 2) / 2
+
+
 def _leading_shingles(docs: DataFrame, width: int, percent: int, rarity: np.ndarray) -> DataFrame:
-    """The shingles of each document that decide which others it has to meet."""
+    """The leading shingles of each document: the rarest, ties by hash."""
     order = docs.sparkSession.sparkContext.broadcast(rarity)
 
     def lead(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = []
+            sizes, found = [], []
             for shingles in shingle_sets(batch["text"], width):
                 first = np.argsort(order.value[_counter(shingles)], kind="stable")
-                needed = (percent * len(shingles) + 99) // 100
-                found.append(shingles[first[:len(shingles) - needed + 1]].view(np.int64))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": found})
+                n = len(shingles)
+                sizes.append(n)
+                found.append(shingles[first[:int(spare(n, percent) + shared_leaders(n, percent))]].view(np.int64))
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "size": sizes, "shingles": found})
 
-    return docs.select("doc_id", "text").mapInPandas(lead, "doc_id long, shingles array<long>")
+    return docs.select("doc_id", "text").mapInPandas(lead, "doc_id long, size long, shingles array<long>")
 
 
-def _groups(hits: DataFrame) -> DataFrame:
-    """``doc_id`` and ``group_id``: documents by their most shared shingle, in parts of bounded size."""
-    home = hits.groupBy("doc_id").agg(F.max(F.struct("n_docs", "shingle")).alias("home")).select("doc_id", "home.shingle")
-    home = materialise(home)
-    size = materialise(home.groupBy("shingle").agg(F.count(F.lit(1)).alias("size")))
-    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("size") / GROUP_DOCS))
-    return home.join(size, "shingle").select("doc_id", F.xxhash64("shingle", part).alias("group_id"))
+def _candidates(hits: DataFrame, percent: int) -> DataFrame:
+    """``doc_id``, ``size`` and ``home`` shingle of the documents that share enough to have a partner.
+
+    ``hits`` has the leading shingles that several leaders have. The smallest
+    partner of a set has ``percent`` percent of its size.
+    """
+    smallest = F.ceil(F.col("size") * percent / 100)
+    return (hits.groupBy("doc_id", "size")
+            .agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("n_docs", "shingle")).alias("most_shared"))
+            .where(F.col("n") >= shared_leaders(smallest, percent))
+            .select("doc_id", "size", F.col("most_shared")["shingle"].alias("home")))
+
+
+def _groups(candidates: DataFrame) -> DataFrame:
+    """``doc_id``, ``size`` and ``group_id``: by most shared shingle and like length, in parts of bounded size."""
+    like = ["home", "length_class"]
+    classed = candidates.withColumn("length_class", F.floor(F.log2("size") * 4))
+    parts = materialise(classed.groupBy(*like).agg(F.ceil(F.count(F.lit(1)) / GROUP_DOCS).alias("parts")))
+    return (classed.join(parts, like)
+            .select("doc_id", "size", F.xxhash64(*like, F.pmod(F.xxhash64("doc_id"), "parts")).alias("group_id")))
+
+
+def _pairs(hits: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``g`` < ``h`` of groups whose matrix columns and sizes allow a link between them."""
+    sizes = members.groupBy("group_id").agg(F.min("size").alias("low"), F.max("size").alias("high"))
+    matrix = materialise(hits.select("doc_id", "shingle").join(members, "doc_id")
+                         .select("shingle", "group_id").distinct().join(sizes, "group_id"))
+    named = lambda k: matrix.select("shingle", *(F.col(c).alias(k + c) for c in ("group_id", "low", "high")))
+    return (named("g_").join(named("h_"), "shingle")
+            .where((F.col("g_group_id") < F.col("h_group_id"))
+                   & (100 * F.col("g_high") >= percent * F.col("h_low"))
+                   & (100 * F.col("h_high") >= percent * F.col("g_low")))
+            .groupBy(F.col("g_group_id").alias("g"), F.col("h_group_id").alias("h"))
+            .agg(F.count(F.lit(1)).alias("n"), F.min(F.least("g_low", "h_low")).alias("low"))
+            .where(F.col("n") >= shared_leaders(F.col("low"), percent)).select("g", "h"))
 
 
 def _packed_groups(docs: DataFrame, members: DataFrame, width: int) -> DataFrame:
@@ -134,19 +179,18 @@ def similar_in_groups(left: list, right: list | None, percent: int) -> list[tupl
 
 
 def _links(groups: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """Links between leaders, from every opened pair of groups."""
+    """Links between leaders, from within every group and from every opened pair of groups."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        unpack = lambda members: [(m["doc_id"], m["shingles"]) for m in members]
         for batch in batches:
-            for left, right, same in zip(batch["left"], batch["right"], batch["same"]):
-                unpack = lambda members: [(m["doc_id"], m["shingles"]) for m in members]
-                found = similar_in_groups(unpack(left), None if same else unpack(right), percent)
-                yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+            rights = map(unpack, batch["right"]) if "right" in batch else [None] * len(batch)
+            for left, right in zip(map(unpack, batch["left"]), rights):
+                yield pd.DataFrame(similar_in_groups(left, right, percent), columns=["a", "b"], dtype="int64")
 
     side = lambda key, name: groups.select(F.col("group_id").alias(key), F.col("members").alias(name))
-    return (pairs.join(side("g", "left"), "g").join(side("h", "right"), "h")
-            .select("left", F.when(F.col("g") != F.col("h"), F.col("right")).alias("right"),
-                    (F.col("g") == F.col("h")).alias("same"))
-            .mapInPandas(compare, "a long, b long"))
+    within = groups.where(F.size("members") > 1).select(F.col("members").alias("left"))
+    between = pairs.join(side("g", "left"), "g").join(side("h", "right"), "h").select("left", "right")
+    return within.mapInPandas(compare, "a long, b long").union(between.mapInPandas(compare, "a long, b long"))
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -165,16 +209,13 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
     leading = materialise(_leading_shingles(docs, width, percent, _rarity(prints))
                           .join(leaders.select(F.col("leader").alias("doc_id")), "doc_id", "left_semi"))
-    postings = leading.select("doc_id", F.explode("shingles").alias("shingle"))
+    postings = leading.select("doc_id", "size", F.explode("shingles").alias("shingle"))
     shared = materialise(postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("n_docs")).where(F.col("n_docs") > 1))
     hits = materialise(postings.join(shared, "shingle"))
 
-    members = materialise(_groups(hits))
-    matrix = materialise(hits.join(members, "doc_id").select("shingle", "group_id").distinct())
-    pairs = (matrix.withColumnRenamed("group_id", "g").join(matrix.withColumnRenamed("group_id", "h"), "shingle")
-             .where(F.col("g") <= F.col("h")).select("g", "h").distinct())
-    groups = materialise(_packed_groups(docs, members, width))
-    found = connected_components(_links(groups, pairs, percent))
+    members = materialise(_groups(materialise(_candidates(hits, percent))))
+    groups = materialise(_packed_groups(docs, members.select("doc_id", "group_id"), width))
+    found = connected_components(_links(groups, _pairs(hits, members, percent), percent))
 
     classes = materialise(leaders.join(found.withColumnRenamed("node", "leader"), "leader", "left")
                           .select(*key, F.coalesce("component", "leader").alias("component_id")))
