@@ -21,7 +21,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> _U(31))
 
 
-def _word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Start and hash of every word of ``text``."""
     codes = np.frombuffer(text, np.uint8)
     space = (codes == 32) | ((codes >= 9) & (codes <= 13))
@@ -57,7 +57,7 @@ def shingle_sets(texts: Iterable[str | None], width: int, batch_bytes: int = 1 <
     words, or null, its set is empty.
     """
     for batch in _batches(texts, batch_bytes):
-        starts, words = _word_hashes(b"\n".join(batch))
+        starts, words = word_hashes(b"\n".join(batch))
         bounds = np.searchsorted(starts, np.cumsum([0] + [len(text) + 1 for text in batch]))
         if len(words) >= width:
             every = sum((mix(words[i:len(words) - width + 1 + i] + _U(i)) for i in range(width)), _U(0))
