@@ -135,7 +135,8 @@ def predict_language(spark: SparkSession, model: LanguageModel, text: Column | s
             yield pd.DataFrame([mixture(shared.value, t) for t in texts],
                                columns=["lang_pred", "score", "languages", "shares"])
 
-    return predict(text)
+    # Else a filter on the prediction would make it a second time.
+    return predict.asNondeterministic()(text)
 
 
 def held_out(doc_id: Column | str, folds: int = 4, fold: int = 2) -> Column:

@@ -137,7 +137,8 @@ def line_verdict(text: Column | str, rules: LineRules = LineRules()) -> Column:
         for texts in batches:
             yield pd.DataFrame([judge_text(t, rules) for t in texts], columns=names)
 
-    return verdicts(text)
+    # Else a filter on the verdict would judge every text a second time.
+    return verdicts.asNondeterministic()(text)
 
 
 def clean_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
