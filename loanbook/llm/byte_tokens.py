@@ -1,7 +1,7 @@
 """Byte-level BPE token ids from a tokenizer's JSON file.
 
-The file's text (a few megabytes, whatever the corpus) travels to the tasks by
-broadcast, so executors need no copy of it. Encoding uses ``tiktoken``, which
+The encoder (a few megabytes, whatever the corpus) travels to the workers by
+broadcast, so executors need no copy of the file and build it once, not per task. Encoding uses ``tiktoken``, which
 gives the same ids as the file's own library several times faster. Strings of
 special tokens inside a text are ordinary text.
 """
@@ -13,6 +13,8 @@ import os
 
 import numpy as np
 import tiktoken
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 
 #: How byte-level BPE splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -23,10 +25,10 @@ def default_tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def read_tokenizer(path: str | None = None) -> str:
-    """The JSON text of a tokenizer file on the driver."""
+def share_encoding(spark: SparkSession, path: str | None = None) -> Broadcast[tiktoken.Encoding]:
+    """The encoder of a tokenizer file on the driver, for all workers."""
     with open(path or default_tokenizer_path(), encoding="utf-8") as file:
-        return file.read()
+        return spark.sparkContext.broadcast(encoding_from_json(file.read()))
 
 
 def _byte_symbols() -> dict[str, int]:

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from loanbook.llm.byte_tokens import document_ids, encoding_from_json, read_tokenizer
+from loanbook.llm.byte_tokens import document_ids, share_encoding
 from loanbook.sources.tables import read_table
 
 #: ``input_ids`` is one row of the id matrix: ``length`` unsigned little-endian 16-bit ids, then
@@ -99,13 +99,12 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str | None = None, window: i
     rows are packed each for itself, a null id stays null, and an empty table
     gives no sequence. ``task_tokens`` is how much a task packs at once.
     """
-    tokenizer = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    encoding = share_encoding(docs.sparkSession, tokenizer_path)
+    if encoding.value.n_vocab > 1 << 16:
+        raise ValueError("ids over 65,535 do not fit the matrix")
     names = [part.split()[0] for part in SEQUENCES.split(", ")]
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = encoding_from_json(tokenizer.value)
-        if encoding.n_vocab > 1 << 16:
-            raise ValueError("ids over 65,535 do not fit the matrix")
         first = TaskContext.get().partitionId() << 33
         waiting, tokens = [], 0
 
@@ -117,7 +116,7 @@ def pack_sequences(docs: DataFrame, tokenizer_path: str | None = None, window: i
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].astype("Int64").astype(object), batch["text"]):
-                ids = document_ids(encoding, text).astype("<u2")
+                ids = document_ids(encoding.value, text).astype("<u2")
                 waiting.append((None if doc_id is pd.NA else doc_id, ids))
                 tokens += len(ids)
                 if tokens >= task_tokens:

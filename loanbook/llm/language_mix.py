@@ -127,12 +127,13 @@ def mixture(model: LanguageModel, text: str | None, penalty: float = 3.0) -> tup
 
 def predict_language(spark: SparkSession, model: LanguageModel, text: Column | str) -> Column:
     """A struct column of ``PREDICTION`` from a text column alone."""
-    shared = spark.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast((model.languages, model.likelihood))
 
     @F.pandas_udf(PREDICTION)
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        model = LanguageModel(*shared.value)
         for texts in batches:
-            yield pd.DataFrame([mixture(shared.value, t) for t in texts],
+            yield pd.DataFrame([mixture(model, t) for t in texts],
                                columns=["lang_pred", "score", "languages", "shares"])
 
     # Else a filter on the prediction would make it a second time.

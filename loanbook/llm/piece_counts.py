@@ -26,7 +26,7 @@ UNKNOWN_PENALTY = 10.0
 class PieceCounter:
     """Counts the pieces of chunks; remembers up to ``memory`` of them."""
 
-    def __init__(self, scores: dict[str, float], memory: int = 1_000_000):
+    def __init__(self, scores: dict[str, float], memory: int = 500_000):
         self.matches = ahocorasick.Automaton()
         for piece, score in scores.items():
             self.matches.add_word(piece, (len(piece), score))
@@ -75,11 +75,14 @@ class PieceCounter:
 
 def piece_count(spark: SparkSession, text: Column | str, model_path: str | None = None) -> Column:
     """The number of pieces of a text column; 0 for null and empty texts."""
-    scores = spark.sparkContext.broadcast(unigram_scores(read_model(model_path)))
+    # A worker leaves its counter in the broadcast value, and so keeps it for its next tasks.
+    shared = spark.sparkContext.broadcast({"scores": unigram_scores(read_model(model_path))})
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        counter = PieceCounter(scores.value)
+        if "counter" not in shared.value:
+            shared.value["counter"] = PieceCounter(shared.value["scores"])
+        counter = shared.value["counter"]
         for texts in batches:
             yield pd.Series([counter.count_text(t) for t in texts], dtype="int64")
 

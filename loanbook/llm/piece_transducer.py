@@ -34,7 +34,7 @@ ENCODED = "ids array<int>, decoded_equal boolean"
 class PieceTransducer:
     """The compiled transducer of a model, with a memory of up to ``memory`` chunks."""
 
-    def __init__(self, model: PieceModel, memory: int = 1_000_000):
+    def __init__(self, model: PieceModel, memory: int = 300_000):
         self.model, self.memory, self.known = model, memory, {}
         self.start: dict = {}
         for piece in model.pieces:
@@ -182,11 +182,15 @@ def encoded_pieces(spark: SparkSession, text: Column | str, model_path: str | No
     Null and empty texts have no ids. A text that holds the space mark itself
     decodes to a space there.
     """
-    model = spark.sparkContext.broadcast(read_model(model_path))
+    # A worker leaves its transducer in the broadcast value, and so keeps it for its next tasks.
+    model = read_model(model_path)
+    shared = spark.sparkContext.broadcast({"model": (model.pieces, model.byte_ids, model.is_bpe)})
 
     @F.pandas_udf(ENCODED)
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        transducer = PieceTransducer(model.value)
+        if "transducer" not in shared.value:
+            shared.value["transducer"] = PieceTransducer(PieceModel(*shared.value["model"]))
+        transducer = shared.value["transducer"]
         for texts in batches:
             ids = [transducer.encode(t) for t in texts]
             yield pd.DataFrame({"ids": ids, "decoded_equal": [transducer.decode(i) == (t or "")

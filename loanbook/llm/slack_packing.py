@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanbook.llm.byte_tokens import document_ids, encoding_from_json, read_tokenizer
+from loanbook.llm.byte_tokens import document_ids, share_encoding
 from loanbook.llm.lineage import materialise
 from loanbook.sources.tables import read_table
 
@@ -40,14 +40,13 @@ def cut_documents(docs: DataFrame, tokenizer_path: str | None = None, window: in
     document ends with id 0, so null and empty texts give one piece of one id.
     Repeated rows are cut each for itself.
     """
-    tokenizer = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    encoding = share_encoding(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = encoding_from_json(tokenizer.value)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = document_ids(encoding, text)
+                ids = document_ids(encoding.value, text)
                 rows += [(doc_id, start, len(piece := ids[start:start + window]), zlib.crc32(piece), len(ids))
                          for start in range(0, len(ids), window)]
             yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
