@@ -32,10 +32,10 @@ ENCODED = "ids array<int>, decoded_equal boolean"
 
 
 class PieceTransducer:
-    """The compiled transducer of a model, with a memory of up to ``memory`` chunks."""
+    """The compiled transducer of a model, with a memory of the last ``memory`` to twice as many chunks."""
 
-    def __init__(self, model: PieceModel, memory: int = 300_000):
-        self.model, self.memory, self.known = model, memory, {}
+    def __init__(self, model: PieceModel, memory: int = 500_000):
+        self.model, self.memory, self.known, self.older = model, memory, {}, {}
         self.start: dict = {}
         for piece in model.pieces:
             state = self.start
@@ -94,26 +94,31 @@ class PieceTransducer:
         No two paths of pieces that stay apart lead to the same position, so the
         first path found to the end is the shortest; longer pieces are tried first.
         """
-        back: list[tuple[int, str | None] | None] = [None] * (len(chunk) + 1)
-        apart, length, open_ends = self.apart, len(chunk), [0]
-        while back[length] is None:
-            start = end = open_ends.pop()
-            last, state = back[start][1] if start else None, self.start
-            if chunk[start] not in state or _WRITES not in state[chunk[start]]:
-                back[start + 1] = (start, None)
-                open_ends.append(start + 1)
-            while end < length and (state := state.get(chunk[end])) is not None:
+        length, trie, apart = len(chunk), self.start, self.apart
+        back: list[tuple[int, str | None] | None] = [None] * (length + 1)
+        last, start, arcs = None, 0, []
+        while True:
+            state = trie.get(chunk[start])
+            if state is None or _WRITES not in state:
+                arcs.append((last, start, start + 1, None))
+            end = start
+            while state is not None:
                 end += 1
-                piece = state.get(_WRITES)
-                if piece is None or back[end] is not None:
-                    continue
-                if last is not None:
+                if _WRITES in state:
+                    arcs.append((last, start, end, state[_WRITES]))
+                state = state.get(chunk[end]) if end < length else None
+            while True:
+                last, start, end, piece = arcs.pop()
+                if back[end] is None:
+                    if last is None or piece is None:
+                        break
                     kept = apart.get((last, piece))
-                    if not (self.stay_apart(last, piece) if kept is None else kept):
-                        continue
-                back[end] = (start, piece)
-                open_ends.append(end)
-        return back
+                    if self.stay_apart(last, piece) if kept is None else kept:
+                        break
+            back[end] = (start, piece)
+            if end == length:
+                return back
+            last, start = piece, end
 
     def _lightest_path(self, chunk: str) -> list:
         """For a unigram model: the last arc of the lightest path into each position."""
@@ -154,9 +159,10 @@ class PieceTransducer:
         for chunk in chunks(text):
             found = known.get(chunk)
             if found is None:
+                found = known[chunk] = self.older.get(chunk) or self.encode_chunk(chunk)
                 if len(known) >= self.memory:
-                    known.clear()
-                found = known[chunk] = self.encode_chunk(chunk)
+                    self.older, self.known = known, {}
+                    known = self.known
             ids += found
         return ids
 
