@@ -53,4 +53,6 @@ def encoding_from_json(tokenizer_json: str) -> tiktoken.Encoding:
 
 def document_ids(encoding: tiktoken.Encoding, text: str | None, end_id: int = 0) -> np.ndarray:
     """The ids of a whole text and then ``end_id``; null is an empty text."""
-    return np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), np.uint32(end_id)).astype("<u4")
+    ids = encoding.encode_ordinary(text or "")
+    ids.append(end_id)
+    return np.array(ids, "<u4")
