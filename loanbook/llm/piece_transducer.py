@@ -46,7 +46,7 @@ class PieceTransducer:
         self.letters = {i: piece for piece, (i, _) in model.pieces.items()}
         self.bytes = {i: bytes([b]) for b, i in enumerate(model.byte_ids)}
         self.halves: dict[str, tuple[str, str] | None] = {}
-        self.apart: dict[tuple[str, str], bool] = {}
+        self.apart: dict[str, dict[str, bool]] = {}
 
     def last_merge(self, piece: str) -> tuple[str, str] | None:
         """The two parts that merging joins last to make ``piece``; None for a single character."""
@@ -68,10 +68,10 @@ class PieceTransducer:
         What touches the boundary then must not be joined before the merge just
         taken back; of equal merges the one further left comes first.
         """
-        key = (left, right)
-        if key not in self.apart:
-            self.apart[key] = self._stay_apart(left, right)
-        return self.apart[key]
+        after = self.apart.setdefault(left, {})
+        if right not in after:
+            after[right] = self._stay_apart(left, right)
+        return after[right]
 
     def _stay_apart(self, left: str, right: str) -> bool:
         pieces = self.model.pieces
@@ -96,29 +96,35 @@ class PieceTransducer:
         """
         length, trie, apart = len(chunk), self.start, self.apart
         back: list[tuple[int, str | None] | None] = [None] * (length + 1)
-        last, start, arcs = None, 0, []
+        back[0] = (0, None)
+        start, arcs = 0, []
         while True:
             state = trie.get(chunk[start])
             if state is None or _WRITES not in state:
-                arcs.append((last, start, start + 1, None))
+                arcs.append((start, start + 1, None))
             end = start
             while state is not None:
                 end += 1
-                if _WRITES in state:
-                    arcs.append((last, start, end, state[_WRITES]))
-                state = state.get(chunk[end]) if end < length else None
+                piece = state.get(_WRITES)
+                if piece is not None and back[end] is None:
+                    arcs.append((start, end, piece))
+                if end == length:
+                    break
+                state = state.get(chunk[end])
             while True:
-                last, start, end, piece = arcs.pop()
+                start, end, piece = arcs.pop()
                 if back[end] is None:
+                    last = back[start][1]
                     if last is None or piece is None:
                         break
-                    kept = apart.get((last, piece))
+                    after = apart.get(last)
+                    kept = None if after is None else after.get(piece)
                     if self.stay_apart(last, piece) if kept is None else kept:
                         break
             back[end] = (start, piece)
             if end == length:
                 return back
-            last, start = piece, end
+            start = end
 
     def _lightest_path(self, chunk: str) -> list:
         """For a unigram model: the last arc of the lightest path into each position."""
