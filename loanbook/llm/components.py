@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.llm.lineage import materialise
+from loanbook.llm.lineage import materialise_table
 
 
 def _scrambled(node: Column) -> Column:
@@ -28,23 +28,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Repeated edges, edges given both ways and loops are fine; edges with a null
     end are ignored. Without edges the result is empty.
     """
-    ids = materialise(edges.where(F.col("a") != F.col("b")).select("a", "b").distinct())
+    ids = materialise_table(edges.where(F.col("a") != F.col("b")).select("a", "b").distinct())
     left = ids.select(_scrambled(F.col("a")).alias("a"), _scrambled(F.col("b")).alias("b"))
     nodes = (ids.select(F.explode(F.array("a", "b")).alias("node")).distinct()
              .withColumn("root", _scrambled(F.col("node"))))
     while not left.isEmpty():
         both = left.union(left.select("b", "a"))
-        moves = materialise(both.groupBy("a").agg(F.min("b").alias("to")).where(F.col("to") < F.col("a")))
+        moves = materialise_table(both.groupBy("a").agg(F.min("b").alias("to")).where(F.col("to") < F.col("a")))
         to_a = moves.select("a", F.col("to").alias("to_a"))
         to_b = moves.select(F.col("a").alias("b"), F.col("to").alias("to_b"))
         ends = (F.coalesce("to_a", "a"), F.coalesce("to_b", "b"))
-        left = materialise(left.join(to_a, "a", "left").join(to_b, "b", "left")
+        left = materialise_table(left.join(to_a, "a", "left").join(to_b, "b", "left")
                            .select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
                            .where(F.col("a") != F.col("b")).distinct())
-        nodes = (nodes.join(moves.withColumnRenamed("a", "root"), "root", "left")
-                 .select("node", F.coalesce("to", "root").alias("root")))
-    nodes = materialise(nodes)
-    smallest = materialise(nodes.groupBy("root").agg(F.min("node").alias("component")))
+        nodes = materialise_table(nodes.join(moves.withColumnRenamed("a", "root"), "root", "left")
+                                  .select("node", F.coalesce("to", "root").alias("root")))
+    smallest = materialise_table(nodes.groupBy("root").agg(F.min("node").alias("component")))
     return nodes.join(smallest, "root").select("node", "component")
 
 

@@ -8,15 +8,16 @@ lost executor never forces the whole plan to run again.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """``df`` computed once and read back from the shared checkpoint folder.
+def _shared_folder(df: DataFrame) -> str:
+    """The context's checkpoint folder.
 
-    A session without a checkpoint folder (a local one) gets a fresh temporary
-    folder; on a cluster the setting is required.
+    A session without one (a local one) gets a fresh temporary folder; on a
+    cluster the setting is required.
     """
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
@@ -24,4 +25,21 @@ def materialise(df: DataFrame) -> DataFrame:
         if not shared and not context.master.startswith("local["):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="loanbook-llm-"))
+    return context.getCheckpointDir()
+
+
+def materialise(df: DataFrame) -> DataFrame:
+    """``df`` computed once and read back from a checkpoint."""
+    _shared_folder(df)
     return df.checkpoint()
+
+
+def materialise_table(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet and read back, for results of repeated rounds.
+
+    A checkpoint keeps the plan's size estimate, which joins multiply round by
+    round without end; a table has its own size.
+    """
+    path = f"{_shared_folder(df)}/{uuid.uuid4().hex}.parquet"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
