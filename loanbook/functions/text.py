@@ -48,7 +48,7 @@ _ASCII_SPACE_RUN = r"[\t\n\x0b\f\r\x1c-\x1f ]+"
 
 
 def is_ascii(col: Column) -> Column:
-    return F.regexp_like(col, F.lit(r"^[\x00-\x7f]*$"))
+    return F.regexp_like(col, F.lit(r"\A[\x00-\x7f]*\z"))
 
 
 def normalize_ascii_title(col: Column) -> Column:

@@ -2,8 +2,8 @@
 
 A loan's outcome is its final status: finished loans are fully paid, charged
 off or defaulted (including the "does not meet the credit policy" forms), and
-bad loans are the charged-off and defaulted ones. Loan rows repeated exactly
-count once. Repayment totals come from the latest repayment snapshot of each
+bad loans are the charged-off and defaulted ones. A loan listed in several rows
+counts once, by the rule of ``each_loan_once``. Repayment totals come from the latest repayment snapshot of each
 loan (one row per loan_id), so a resent snapshot never doubles a repayment.
 
 Every report aggregates loans per borrower (or per loan) before it meets the
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from loanbook.functions import dates
-from loanbook.operators.default_model import BAD_STATUSES, GOOD_STATUSES
+from loanbook.operators.loan_versions import BAD_STATUSES, EACH_LOAN_ONCE_SQL, GOOD_STATUSES, each_loan_once
 from loanbook.operators.snapshots import LATEST_REPAYMENT_SNAPSHOT_SQL, latest_repayment_snapshot
 from loanbook.sources.tables import read_table
 
@@ -63,12 +63,12 @@ def _outcome_sums(prefix: str = "") -> list[Column]:
 def outcomes_per_member(loans: DataFrame) -> DataFrame:
     """Per member_id (null kept as its own group): loans, finished, bad and funded sums.
 
-    Exact repeated loan rows count once. Partial aggregation folds a hot
+    Each loan counts once. Partial aggregation folds a hot
     member's rows on every task before the shuffle.
     """
     funded = _double("funded_amnt")
     bad = is_bad(F.col("loan_status"))
-    return (loans.distinct()
+    return (each_loan_once(loans)
             .groupBy("member_id")
             .agg(F.count(F.lit(1)).alias("n"),
                  F.count(F.when(is_finished(F.col("loan_status")), 1)).alias("finished"),
@@ -110,7 +110,7 @@ WITH c AS (SELECT member_id, upper(trim(grade)) AS g, upper(trim(sub_grade)) AS
      g AS (SELECT member_id, min(g) AS grade FROM c GROUP BY member_id),
      r AS (SELECT g.member_id, g.grade, min(c.s) FILTER (WHERE c.s IS NOT NULL AND c.s <> '') AS sub_grade
            FROM g JOIN c ON g.member_id = c.member_id AND g.grade = c.g GROUP BY g.member_id, g.grade),
-     l AS (SELECT DISTINCT * FROM loans)
+     l AS ({EACH_LOAN_ONCE_SQL})
 SELECT r.grade, r.sub_grade, count(*) AS loans,
        count(*) FILTER (WHERE trim(l.loan_status) IN ({_FINISHED_SQL})) AS finished_loans,
        count(*) FILTER (WHERE trim(l.loan_status) IN ({_BAD_SQL})) AS bad_loans,
@@ -178,7 +178,7 @@ WITH h AS (SELECT member_id,
                   CASE WHEN p IS NULL THEN 'unknown' WHEN p <= 0 THEN 'none' ELSE 'one_or_more' END
                       AS public_records
            FROM h),
-     l AS (SELECT DISTINCT * FROM loans)
+     l AS ({EACH_LOAN_ONCE_SQL})
 SELECT coalesce(b.delinquency, 'unknown') AS delinquency,
        coalesce(b.public_records, 'unknown') AS public_records, count(*) AS loans,
        count(*) FILTER (WHERE trim(l.loan_status) IN ({_FINISHED_SQL})) AS finished_loans,
@@ -229,12 +229,12 @@ def loans_with_latest_repayment(loans: DataFrame, repayments: DataFrame) -> Data
         "loan_id", _double("total_rec_prncp").alias("principal_repaid"),
         _double("total_rec_int").alias("interest"), _double("total_rec_late_fee").alias("late_fees"),
         F.lit(True).alias("has_repayment"))
-    return loans.distinct().join(principal, "loan_id", "left")
+    return each_loan_once(loans).join(principal, "loan_id", "left")
 
 
 VINTAGE_REPAYMENT_CURVE_SQL = f"""
 WITH s AS ({LATEST_REPAYMENT_SNAPSHOT_SQL}),
-     l AS (SELECT DISTINCT * FROM loans),
+     l AS ({EACH_LOAN_ONCE_SQL}),
      j AS (SELECT l.*, CAST(s.total_rec_prncp AS DOUBLE) AS principal_repaid, s.loan_id AS s_id
            FROM l LEFT JOIN s ON l.loan_id = s.loan_id),
      m AS (SELECT *, trim(issue_d) AS t FROM j),
@@ -294,7 +294,7 @@ def member_states(customers: DataFrame) -> DataFrame:
 
 STATE_EXPOSURE_SQL = f"""
 WITH s AS ({LATEST_REPAYMENT_SNAPSHOT_SQL}),
-     l AS (SELECT DISTINCT * FROM loans),
+     l AS ({EACH_LOAN_ONCE_SQL}),
      j AS (SELECT l.*, CAST(s.total_rec_prncp AS DOUBLE) AS principal_repaid FROM l LEFT JOIN s
            ON l.loan_id = s.loan_id),
      st AS (SELECT member_id, min(upper(trim(addr_state))) AS addr_state FROM customers
@@ -302,11 +302,11 @@ WITH s AS ({LATEST_REPAYMENT_SNAPSHOT_SQL}),
             GROUP BY member_id),
      per AS (SELECT st.addr_state, count(DISTINCT j.member_id) AS borrowers, count(*) AS loans,
                     sum(CAST(j.funded_amnt AS DOUBLE)) AS funded_total,
-                    count(*) FILTER (WHERE NOT coalesce(trim(j.loan_status) IN ({_FINISHED_SQL}), false))
+                    count(*) FILTER (WHERE trim(j.loan_status) NOT IN ({_FINISHED_SQL}))
                         AS running_loans,
                     coalesce(sum(CASE WHEN j.funded_amnt IS NOT NULL THEN
                                  greatest(CAST(j.funded_amnt AS DOUBLE) - coalesce(j.principal_repaid, 0), 0) END)
-                        FILTER (WHERE NOT coalesce(trim(j.loan_status) IN ({_FINISHED_SQL}), false)), 0)
+                        FILTER (WHERE trim(j.loan_status) NOT IN ({_FINISHED_SQL})), 0)
                         AS outstanding_principal
              FROM j LEFT JOIN st ON j.member_id = st.member_id GROUP BY st.addr_state)
 SELECT addr_state, borrowers, loans, funded_total, running_loans, outstanding_principal,
@@ -318,13 +318,13 @@ FROM per
 def state_exposure(loans: DataFrame, customers: DataFrame, repayments: DataFrame) -> DataFrame:
     """Per borrower state: borrowers, loans, funded total, running loans, outstanding principal, share.
 
-    Outstanding principal sums, over running (unfinished) loans, the funded
+    Outstanding principal sums, over running loans (of a known, unfinished status), the funded
     amount less the principal repaid in the latest snapshot, never below
     zero. Loans of unlisted borrowers fall in the null state. The share is
     the state's funded total over the whole book's.
     """
     funded = _double("funded_amnt")
-    running = ~is_finished(F.col("loan_status"))
+    running = F.col("loan_status").isNotNull() & ~is_finished(F.col("loan_status"))
     left = F.when(funded.isNotNull(),
                   F.greatest(funded - F.coalesce(F.col("principal_repaid"), F.lit(0.0)), F.lit(0.0)))
     per_member = (loans_with_latest_repayment(loans, repayments)
@@ -362,7 +362,7 @@ def normal_purpose(purpose: Column) -> Column:
 
 
 PURPOSE_DEFAULT_RATES_SQL = f"""
-WITH l AS (SELECT DISTINCT * FROM loans),
+WITH l AS ({EACH_LOAN_ONCE_SQL}),
      p AS (SELECT *, CASE WHEN lower(trim(purpose)) <> '' THEN lower(trim(purpose)) END AS purpose_n FROM l)
 SELECT purpose_n AS purpose, count(*) AS loans,
        count(*) FILTER (WHERE trim(loan_status) IN ({_FINISHED_SQL})) AS finished_loans,
@@ -385,7 +385,7 @@ def purpose_default_rates(loans: DataFrame) -> DataFrame:
     """
     funded = _double("funded_amnt")
     bad = is_bad(F.col("loan_status"))
-    grouped = (loans.distinct()
+    grouped = (each_loan_once(loans)
                .groupBy(normal_purpose(F.col("purpose")).alias("purpose"))
                .agg(F.count(F.lit(1)).alias("loans"),
                     F.count(F.when(is_finished(F.col("loan_status")), 1)).alias("finished_loans"),
@@ -406,7 +406,7 @@ WITH s AS ({LATEST_REPAYMENT_SNAPSHOT_SQL}),
      c AS (SELECT member_id, upper(trim(grade)) AS g, upper(trim(sub_grade)) AS s FROM customers
            WHERE member_id IS NOT NULL AND grade IS NOT NULL AND trim(grade) <> ''),
      g AS (SELECT member_id, min(g) AS grade FROM c GROUP BY member_id),
-     l AS (SELECT DISTINCT * FROM loans),
+     l AS ({EACH_LOAN_ONCE_SQL}),
      j AS (SELECT l.member_id, CAST(l.funded_amnt AS DOUBLE) AS funded, s.loan_id AS s_id,
                   CAST(s.total_rec_prncp AS DOUBLE) AS prncp, CAST(s.total_rec_int AS DOUBLE) AS intr,
                   CAST(s.total_rec_late_fee AS DOUBLE) AS fee
@@ -493,7 +493,7 @@ WITH inc AS (SELECT member_id,
                     max(CAST(annual_inc AS DOUBLE)) FILTER (WHERE NOT isnan(annual_inc) AND NOT isinf(annual_inc)
                                                              AND annual_inc > 0) AS annual_inc
              FROM customers WHERE member_id IS NOT NULL GROUP BY member_id),
-     l AS (SELECT DISTINCT * FROM loans),
+     l AS ({EACH_LOAN_ONCE_SQL}),
      r AS (SELECT l.*, CASE WHEN NOT isnan(l.installment) AND NOT isinf(l.installment) AND l.installment >= 0
                             THEN CAST(l.installment AS DOUBLE) * 12 / inc.annual_inc END AS ratio
            FROM l LEFT JOIN inc ON l.member_id = inc.member_id),
@@ -524,7 +524,7 @@ def affordability_default_rates(loans: DataFrame, customers: DataFrame) -> DataF
     bad = is_bad(F.col("loan_status"))
     pay = _double("installment")
     usable_pay = F.when(~F.isnan(pay) & (F.abs(pay) != float("inf")) & (pay >= 0), pay)
-    joined = loans.distinct().join(member_incomes(customers), "member_id", "left")
+    joined = each_loan_once(loans).join(member_incomes(customers), "member_id", "left")
     grouped = (joined.groupBy(payment_to_income_band(usable_pay * 12 / F.col("annual_inc"))
                               .alias("payment_to_income"))
                .agg(F.count(F.lit(1)).alias("loans"),
@@ -557,7 +557,7 @@ _MONTHS_LIST = "[" + ", ".join(f"'{m}'" for m in dates.MONTH_ABBREVIATIONS) + "]
 
 EARLY_PAYOFF_BY_TERM_SQL = f"""
 WITH s AS ({LATEST_REPAYMENT_SNAPSHOT_SQL}),
-     l AS (SELECT DISTINCT * FROM loans WHERE trim(loan_status) IN ({_sql_list(GOOD_STATUSES)})),
+     l AS (SELECT * FROM ({EACH_LOAN_ONCE_SQL}) WHERE trim(loan_status) IN ({_sql_list(GOOD_STATUSES)})),
      j AS (SELECT l.term, l.issue_d, s.last_pymnt_d FROM l LEFT JOIN s ON l.loan_id = s.loan_id),
      t AS (SELECT *, trim(issue_d) AS ti, trim(last_pymnt_d) AS tp,
                   CASE WHEN regexp_extract(term, '([0-9]+)', 1) <> ''
@@ -590,9 +590,9 @@ def early_payoff_by_term(loans: DataFrame, repayments: DataFrame) -> DataFrame:
     when its months to payoff fall short of its term. The early share is over
     dated loans.
     """
-    paid = loans.where(F.coalesce(F.trim("loan_status").isin(*GOOD_STATUSES), F.lit(False)))
+    paid = each_loan_once(loans).where(F.coalesce(F.trim("loan_status").isin(*GOOD_STATUSES), F.lit(False)))
     last = latest_repayment_snapshot(repayments).select("loan_id", "last_pymnt_d")
-    joined = paid.distinct().join(last, "loan_id", "left")
+    joined = paid.join(last, "loan_id", "left")
     to_payoff = (dates.mon_yyyy_index(F.col("last_pymnt_d"))
                  - _month_index(dates.issue_month(F.col("issue_d"))))
     dated = joined.select(term_months(F.col("term")).alias("term_months"),

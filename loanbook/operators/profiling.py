@@ -227,8 +227,8 @@ def approx_quantiles(df: DataFrame, table: str, names: list[str],
     entries = [F.struct(F.lit(n).alias("column_name"), F.col(n).alias("values")) for n in names]
     return (wide.select(F.explode(F.array(*entries)).alias("e"))
             .select(F.lit(table).alias("table_name"), "e.column_name",
-                    F.posexplode("e.values").alias("i", "value"))
-            .select("table_name", "column_name", ps[F.col("i")].alias("p"), "value"))
+                    "e.values", F.posexplode(ps).alias("i", "p"))
+            .select("table_name", "column_name", "p", F.col("values")[F.col("i")].alias("value")))
 
 
 def approx_numeric_quantiles(tables: dict[str, DataFrame], rank_error: float = 0.01) -> DataFrame:

@@ -66,7 +66,9 @@ def latest_repayment_snapshot(repayments: DataFrame) -> DataFrame:
     keyed = (repayments.where(F.col("loan_id").isNotNull())
              .select(F.col("loan_id").alias("_key"), F.struct(*latest_snapshot_key()).alias("_pref")))
     best = keyed.groupBy("_key").agg(F.min("_pref").alias("_pref"))
-    return best.select(*[F.col(f"_pref.{name}").alias(name) for name in REPAYMENT_COLUMNS])
+    # The grouping column itself is returned, so a join on loan_id needs no second shuffle.
+    return best.select(*[F.col("_key" if name == "loan_id" else f"_pref.{name}").alias(name)
+                         for name in REPAYMENT_COLUMNS])
 
 
 def write_latest_repayment_snapshot(spark: SparkSession, repayments: DataFrame, target: str) -> DataFrame:
