@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from loanbook.functions import dates
+from loanbook.operators.hot_keys import join_spread
 from loanbook.operators.loan_versions import BAD_STATUSES, EACH_LOAN_ONCE_SQL, GOOD_STATUSES, each_loan_once
 from loanbook.operators.snapshots import LATEST_REPAYMENT_SNAPSHOT_SQL, latest_repayment_snapshot
 from loanbook.sources.tables import read_table
@@ -517,14 +518,15 @@ def affordability_default_rates(loans: DataFrame, customers: DataFrame) -> DataF
     The income is the borrower's largest usable listed income; a loan whose
     borrower has none, or whose instalment is missing, negative or not
     finite, falls in "unknown". Incomes are one row per member, so the join
-    never multiplies loans; a hot member's loans are split by AQE's skew
-    handling, and the band aggregate folds them on every task.
+    never multiplies loans; a member with very many loans is spread over many
+    tasks, and the band aggregate folds them on every task.
     """
     funded = _double("funded_amnt")
     bad = is_bad(F.col("loan_status"))
     pay = _double("installment")
     usable_pay = F.when(~F.isnan(pay) & (F.abs(pay) != float("inf")) & (pay >= 0), pay)
-    joined = each_loan_once(loans).join(member_incomes(customers), "member_id", "left")
+    needed = each_loan_once(loans).select("loan_id", "member_id", "loan_status", "installment", "funded_amnt")
+    joined = join_spread(needed, member_incomes(customers), "member_id")
     grouped = (joined.groupBy(payment_to_income_band(usable_pay * 12 / F.col("annual_inc"))
                               .alias("payment_to_income"))
                .agg(F.count(F.lit(1)).alias("loans"),
