@@ -1,6 +1,6 @@
 """Column profiles of the loaded tables: nulls, blanks, NaN, distinct values, statistics.
 
-Each table is profiled in one scan: its rows are unpivoted into a narrow long
+Each table is profiled in one scan. For distinct values its rows are unpivoted into a narrow long
 form (one row per cell, see :func:`cells`) and aggregated grouped by column
 name, so the aggregation state stays small whatever the table's width, and
 partial aggregation merges it map-side before the shuffle. Approximate
@@ -148,20 +148,22 @@ NUMERIC_COLUMN_STATS_SQL = " UNION ALL ".join(
 
 
 def numeric_stats(df: DataFrame, table: str, names: list[str]) -> DataFrame:
-    """Per numeric column (as double, nulls and NaN excluded): n, min, max, mean, stddev, zeros, negatives."""
-    long = cells(df, names).select(
-        "column_name", F.coalesce(F.col("d"), F.col("l").cast("double")).alias("v"))
-    v = F.when(~F.isnan("v"), F.col("v"))
-    per_column = long.groupBy("column_name").agg(
-        F.count(v).alias("n"),
-        F.min(v).alias("min_value"),
-        F.max(v).alias("max_value"),
-        F.avg(v).alias("mean_value"),
-        F.stddev_samp(v).alias("stddev_value"),
-        F.count(F.when(v == 0, 1)).alias("zeros"),
-        F.count(F.when(v < 0, 1)).alias("negatives"))
-    zero = F.lit(0).cast("bigint")
-    return _every_column(df, table, names, per_column, {"n": zero, "zeros": zero, "negatives": zero})
+    """Per numeric column (as double, nulls and NaN excluded): n, min, max, mean, stddev, zeros, negatives.
+
+    One aggregation without a grouping key: every task folds its rows into one
+    row of counters for all columns.
+    """
+    measures = {}
+    for name in names:
+        cell = F.col(name).cast("double")
+        v = F.when(~F.isnan(cell), cell)
+        measures[name] = {"n": F.count(v), "min_value": F.min(v), "max_value": F.max(v), "mean_value": F.avg(v),
+                          "stddev_value": F.stddev_samp(v), "zeros": F.count(F.when(v == 0, 1)),
+                          "negatives": F.count(F.when(v < 0, 1))}
+    wide = df.agg(*[measure.alias(f"{name}__{m}") for name in names for m, measure in measures[name].items()])
+    entries = [F.struct(F.lit(name).alias("column_name"), *[F.col(f"{name}__{m}").alias(m) for m in measures[name]])
+               for name in names]
+    return wide.select(F.lit(table).alias("table_name"), F.inline(F.array(*entries)))
 
 
 def numeric_column_stats(tables: dict[str, DataFrame]) -> DataFrame:

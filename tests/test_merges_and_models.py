@@ -201,7 +201,7 @@ def test_quarantine_matches_the_file_reader(spark, folder, scratch):
     assert got.columns == ["dataset", "path", "line_no", "text", "reason"]
     assert_same_bag(rows_of(got), expected)
     for dataset in schemas.DATASETS:
-        clean = spark.read.parquet(f"{target}/clean/{dataset}")
+        clean = diagnostics.clean_rows(spark, target, dataset)
         quarantined = sum(1 for row in expected if row[0] == dataset)
         assert clean.count() + quarantined == landing.parsed_lines(
             landing.data_lines(read_table(spark, tables, "landing_lines"),
