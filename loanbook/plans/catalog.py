@@ -19,6 +19,11 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}{where}")
+
+
 def register_tables(spark: SparkSession, locations: Mapping[str, str], database: str,
                     database_location: str | None = None) -> list[str]:
     """Register one external CSV table per dataset in ``database``.
@@ -27,12 +32,8 @@ def register_tables(spark: SparkSession, locations: Mapping[str, str], database:
     one table per name. Fails with EmptyLocationError before touching the
     catalog when a location holds no data file.
     """
-    for dataset, location in locations.items():
-        schemas.check_dataset(dataset)
-        if not files.data_files(spark, dataset, location):
-            raise files.EmptyLocationError(dataset, location)
-    where = f" LOCATION '{database_location}'" if database_location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}{where}")
+    files.open_datasets(spark, locations)
+    create_database(spark, database, database_location)
     names = []
     for dataset, location in locations.items():
         qualified = f"{_quote(database)}.{_quote(dataset)}"
@@ -43,6 +44,21 @@ def register_tables(spark: SparkSession, locations: Mapping[str, str], database:
     return names
 
 
+def publish_table(spark: SparkSession, database: str, name: str, path: str) -> DataFrame:
+    """Point the external parquet table ``database.name`` at the table written at ``path``.
+
+    Readers that opened the table earlier go on reading its former files, which
+    are left in place.
+    """
+    qualified = f"{_quote(database)}.{_quote(name)}"
+    if spark.catalog.tableExists(f"{database}.{name}"):
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(f"{database}.{name}")
+    else:
+        spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet", schema=schemas.schema(name))
+    return spark.table(f"{database}.{name}")
+
+
 def catalog_row_counts(spark: SparkSession, database: str, tables: list[str]) -> DataFrame:
     """(dataset, row_count) counted by one SQL query on the registered table names."""
     parts = [f"SELECT '{t}' AS dataset, count(*) AS row_count FROM {_quote(database)}.{_quote(t)}"

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook import schemas
+from loanbook.plans import catalog
 from loanbook.sources import files
 from loanbook.sources.profiles import Profiles
 
@@ -83,23 +84,23 @@ def load_by_environment(spark: SparkSession, profiles: Profiles, dataset: str =
     return out
 
 
-def ingest_tables(spark: SparkSession, locations: Mapping[str, str], target: str) -> DataFrame:
-    """Write each dataset read at its location as a typed parquet table under ``target``.
+def ingest_tables(spark: SparkSession, locations: Mapping[str, str], database: str, folder: str) -> DataFrame:
+    """Write each dataset read at its location as the typed table ``database.<dataset>``.
 
-    Each table is written with overwrite, so a rerun replaces it. Returns
+    ``folder`` is a new folder for this run's files. The catalog's tables switch
+    to them once all are written, so a rerun replaces the tables, a failed run
+    leaves them as they were, and results read earlier stay readable. Former
+    folders can be removed when no reader needs them. Returns
     (dataset, rows_written), counted from the written tables.
     """
     tables = files.open_datasets(spark, locations)
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(table_path(target, name))
-    written = {name: spark.read.parquet(table_path(target, name)) for name in tables}
+        df.write.parquet(f"{folder}/{name}")
+    catalog.create_database(spark, database, f"{folder}/database")
+    written = {name: catalog.publish_table(spark, database, name, f"{folder}/{name}") for name in tables}
     return row_counts(spark, written).withColumnRenamed("row_count", "rows_written")
 
 
-def table_path(target: str, name: str) -> str:
-    return target.rstrip("/") + "/" + name
-
-
 def env_profile_row_counts(spark: SparkSession, profiles: Profiles) -> DataFrame:
     """Row counts of every (profile, dataset) entry, null where a location has no data file.
 
@@ -110,11 +111,10 @@ def env_profile_row_counts(spark: SparkSession, profiles: Profiles) -> DataFrame
     scans = []
     for profile, dataset, location in profiles.pairs():
         resolved = profiles.location(profile, dataset)
-        n_files = len(files.data_files(spark, dataset, resolved))
+        found, n_files = files.find_dataset(spark, dataset, resolved)
         entries.append((profile, dataset, location, n_files))
-        if n_files:
-            scans.append(files.read_dataset(spark, dataset, resolved)
-                         .select(F.lit(profile).alias("profile"), F.lit(dataset).alias("dataset")))
+        if found is not None:
+            scans.append(found.select(F.lit(profile).alias("profile"), F.lit(dataset).alias("dataset")))
     listing = spark.createDataFrame(entries, "profile string, dataset string, location string, files bigint")
     if not scans:
         return listing.withColumn("row_count", F.lit(None).cast("bigint"))

@@ -49,25 +49,30 @@ def read_dataset(spark: SparkSession, dataset: str, location: Location) -> DataF
             .load(_paths(location)))
 
 
-def data_files(spark: SparkSession, dataset: str, location: Location) -> list[str]:
-    """Data files Spark reads for ``dataset`` at ``location``; empty when none or missing.
+def find_dataset(spark: SparkSession, dataset: str, location: Location) -> tuple[DataFrame | None, int]:
+    """``dataset`` at ``location`` and its number of data files; (None, 0) when none or missing.
 
-    This is file-system metadata only (Spark's own file index); no row is read.
+    The location is listed once, when the DataFrame is made. The files are
+    counted in Spark's own file index; no list of paths reaches Python, and no
+    row is read.
     """
     try:
-        return list(read_dataset(spark, dataset, location).inputFiles())
+        found = read_dataset(spark, dataset, location)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return []
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None, 0
         raise
+    count = len(found._jdf.inputFiles())
+    return (found, count) if count else (None, 0)
 
 
 def open_dataset(spark: SparkSession, dataset: str, location: Location) -> DataFrame:
     """Like :func:`read_dataset`, but fails with EmptyLocationError when no data file exists."""
     schemas.check_dataset(dataset)
-    if not data_files(spark, dataset, location):
+    found, _ = find_dataset(spark, dataset, location)
+    if found is None:
         raise EmptyLocationError(dataset, location)
-    return read_dataset(spark, dataset, location)
+    return found
 
 
 def open_datasets(spark: SparkSession, locations: Mapping[str, Location]) -> dict[str, DataFrame]:
@@ -78,8 +83,4 @@ def open_datasets(spark: SparkSession, locations: Mapping[str, Location]) -> dic
     """
     for dataset in locations:
         schemas.check_dataset(dataset)
-    for dataset, location in locations.items():
-        if not data_files(spark, dataset, location):
-            raise EmptyLocationError(dataset, location)
-    return {dataset: read_dataset(spark, dataset, location)
-            for dataset, location in locations.items()}
+    return {dataset: open_dataset(spark, dataset, location) for dataset, location in locations.items()}

@@ -143,7 +143,11 @@ def test_multi_file_folder_skips_markers(spark, folder):
     _write(f"{base}/_tmp.csv", [LOANS_HEADER, ODD_LOAN_LINES[3]])
     df = files.read_dataset(spark, "loans", base)
     assert sorted(r[0] for r in df.select("loan_id").collect()) == [1, 2, 3]
-    assert len(files.data_files(spark, "loans", base)) == 2
+    assert files.find_dataset(spark, "loans", base)[1] == 2
+    assert files.find_dataset(spark, "loans", f"{folder}/nowhere") == (None, 0)
+    # A glob and a single file are locations too.
+    assert files.read_dataset(spark, "loans", f"{base}/part-*.csv").count() == 2
+    assert files.open_dataset(spark, "loans", f"{base}/part-2.csv.gz").count() == 1
 
 
 def test_header_is_positional(spark, folder):
