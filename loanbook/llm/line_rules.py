@@ -5,8 +5,9 @@ and a document that loses too much of its text is rejected as a whole:
 
 - punctuation: the line carries more markup-like symbols than prose does;
 - navigation: the line is a menu, i.e. words strung together by separators;
-- boilerplate: the line speaks of cookies, scripts, logins and the like, or
-  repeats an earlier line of the document.
+- boilerplate: the line says little else than phrases of cookies, scripts,
+  logins and the like, or repeats an earlier line of the document. A long line
+  that holds such a phrase is prose and stays.
 
 A word is a run of characters other than the six ASCII white-space characters.
 The work is one pass over the documents with no shuffle.
@@ -47,6 +48,7 @@ class LineRules:
 
     ``symbol_share``: a line fails with more symbols per character than this.
     ``separator_share``: a line is a menu with more lone separators per word than this.
+    ``phrase_share``: a line is boilerplate when its stock phrases hold more of its words than this.
     ``lost_share``: a document is rejected when it loses more of its word characters than this.
     ``min_words`` and ``repeat_percent``: a document is rejected with fewer words, or with a
     larger percentage of words in three-word windows that occur more than once in it.
@@ -54,6 +56,7 @@ class LineRules:
 
     symbol_share: float = 0.1
     separator_share: float = 0.2
+    phrase_share: float = 0.25
     lost_share: float = 0.5
     min_words: int = 50
     repeat_percent: int = 50
@@ -68,6 +71,12 @@ def words_of(text: str) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").split()
 
 
+def phrase_words(line: str) -> int:
+    """How many words of ``line`` belong to phrases of ``BOILERPLATE``."""
+    lowered = line.lower()
+    return sum(lowered.count(phrase) * len(phrase.split()) for phrase in BOILERPLATE if phrase in lowered)
+
+
 def repeated_window_words(words: list[bytes], width: int = 3) -> int:
     """How many words lie in a window of ``width`` words that occurs at least twice."""
     windows = list(zip(*(words[i:] for i in range(width))))
@@ -108,7 +117,7 @@ def judge_text(text: str | None, rules: LineRules = LineRules()) -> tuple:
             rule = "navigation"
         elif symbols > rules.symbol_share * chars:
             rule = "punctuation"
-        elif repeated or any(map(line.lower().__contains__, BOILERPLATE)):
+        elif repeated or phrase_words(line) > rules.phrase_share * len(line_words):
             rule = "boilerplate"
         else:
             kept_lines.append(line)

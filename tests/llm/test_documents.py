@@ -91,6 +91,15 @@ def test_line_rules_counts_and_verdicts():
     assert line_rules.repeated_window_words([b"a"] * 5) == 5
 
 
+def test_a_phrase_condemns_only_lines_that_say_little_else():
+    article = " ".join(f"word{i}" for i in range(80)) + ", and to read on, click here."
+    judged = line_rules.judge_text(article)
+    assert judged[0] == article and judged[7] and judged[11] == 0
+    for line in ("Click here", "Sign up for our weekly letter", "© 2020 Made-up Inc. All rights reserved."):
+        judged = line_rules.judge_text(article + "\n" + line)
+        assert judged[0] == article and judged[7] and judged[11] == 1
+
+
 def test_clean_documents_keeps_other_columns(spark):
     text = "\n".join(" ".join(f"w{i}x{j}" for j in range(12)) + "." for i in range(6))
     rows = spark.createDataFrame([(1, text + "\nclick here", 0, "clash"), (2, None, 0, "x")],
