@@ -2,8 +2,8 @@
 
 The encoder (a few megabytes, whatever the corpus) travels to the workers by
 broadcast, so executors need no copy of the file and build it once, not per task. Encoding uses ``tiktoken``, which
-gives the same ids as the file's own library several times faster. Strings of
-special tokens inside a text are ordinary text.
+gives the same ids as the file's own library several times faster. As there,
+the string of an added token inside a text becomes that token's one id.
 """
 
 from __future__ import annotations
@@ -45,14 +45,17 @@ def encoding_from_json(tokenizer_json: str) -> tiktoken.Encoding:
     merged = [vocab["".join(m.split(" ") if isinstance(m, str) else m)] for m in spec["model"]["merges"]]
     if any(a >= b for a, b in zip(merged, merged[1:])):
         raise ValueError("the tokenizer's ids do not follow the order of its merges")
-    special = {token["content"] for token in spec.get("added_tokens", ())}
+    added = spec.get("added_tokens", ())
+    if any(token.get(rule) for token in added for rule in ("single_word", "lstrip", "rstrip")):
+        raise ValueError("the tokenizer's added tokens depend on the text around them")
+    special = {token["content"]: token["id"] for token in added}
     symbols = _byte_symbols()
     ranks = {bytes(symbols[c] for c in piece): i for piece, i in vocab.items() if piece not in special}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def document_ids(encoding: tiktoken.Encoding, text: str | None, end_id: int = 0) -> np.ndarray:
     """The ids of a whole text and then ``end_id``; null is an empty text."""
-    ids = encoding.encode_ordinary(text or "")
+    ids = encoding.encode(text or "", allowed_special="all")
     ids.append(end_id)
     return np.array(ids, "<u4")

@@ -17,7 +17,7 @@ DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def invented_texts(n=60, seed=1):
-    """Made-up prose with copies, near copies, odd characters, an empty, a blank and a null text."""
+    """Made-up prose with copies, near copies, odd characters, a token's name, an empty, a blank and a null text."""
     r = random.Random(seed)
     words = ["".join(r.choices("abcdeinorst", k=r.randint(1, 9))) for _ in range(300)]
     texts = [" ".join(r.choices(words, k=r.randint(1, 150))) + "." for _ in range(n)]
@@ -25,7 +25,8 @@ def invented_texts(n=60, seed=1):
         changed = texts[i].split(" ")
         changed[r.randrange(len(changed))] = "Änderung"
         texts += [" ".join(changed), texts[i].upper(), texts[i]]
-    return texts + ["", " \n ", None, "a", "你好 😀 ▁x\x0b\u2028y  z", "x" * 50_000, "word " * 9_000]
+    return texts + ["", " \n ", None, "a", "你好 😀 ▁x\x0b\u2028y  z", "x" * 50_000, "word " * 9_000,
+                    "one <|endoftext|> two  <|endoftext|><|endoftext|>\n"]
 
 
 @pytest.fixture(scope="module")
@@ -132,7 +133,6 @@ def test_packed_pieces_cover_every_id_once(docs, empty):
     from tokenizers import Tokenizer
     from loanbook.llm.byte_tokens import default_tokenizer_path
     tokenizer = Tokenizer.from_file(default_tokenizer_path())
-    tokenizer.encode_special_tokens = True
     ids = {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for i, t in enumerate(invented_texts())}
     rows, held, places = slack_packing.pack_documents(docs).collect(), defaultdict(list), defaultdict(list)
     for r in rows:
