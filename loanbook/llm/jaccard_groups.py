@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.llm.components import Links, connected_components
-from loanbook.llm.lineage import materialise
+from loanbook.llm.lineage import materialise, materialise_table
 from loanbook.llm.shingles import mix, shingle_sets
 from loanbook.sources.tables import read_table
 
@@ -225,9 +225,23 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without near duplicates: of each component the document with the smallest id stays."""
-    kept = similar_documents(docs, width, percent).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """``docs`` without near duplicates: of each component one row stays, that with the smallest ``doc_id``.
+
+    Rows are told apart by a key of their own, so repeated rows, different texts
+    under one id and null ids are fine: of equal ids any one row stays, and a
+    null id comes after all others. Texts without a word all stay.
+    """
+    key = "_row"
+    while key in docs.columns:
+        key = "_" + key
+    # Written once: numbered anew, a row could get another key.
+    keyed = materialise_table(docs.withColumn(key, F.monotonically_increasing_id()))
+    found = similar_documents(keyed.select(F.col(key).alias("doc_id"), "text"), width, percent)
+    ids = keyed.select(F.col(key).alias("row"), F.col("doc_id").alias("id"))
+    kept = (found.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row")
+            .groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first"))
+            .select(F.col("first")["row"].alias(key)))
+    return keyed.join(kept, key, "left_semi").drop(key)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
