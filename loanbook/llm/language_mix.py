@@ -150,8 +150,12 @@ def keep_known_languages(docs: DataFrame, min_share: float = 0.5) -> DataFrame:
 
     The model learns from the documents' own labels. ``lang`` becomes the language
     found in the text; all other columns pass through. Documents without a letter go.
+    Where no label can be learnt from, no language can be told: all documents
+    with a letter stay then, with ``lang`` as it was.
     """
     model = train(docs.where(~held_out("doc_id")))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     prediction = "_language"
     while prediction in docs.columns:
         prediction = "_" + prediction

@@ -138,6 +138,15 @@ def test_language_mixture_and_odd_texts(empty):
         assert language_mix.mixture(model, odd)[:2] == ("und", 0.0)
 
 
+def test_documents_stay_when_no_label_can_be_learnt_from(spark):
+    ids = spark.range(100).select(F.col("id"), language_mix.held_out("id").alias("out")).collect()
+    out, trained = (next(r["id"] for r in ids if r["out"] == side) for side in (True, False))
+    rows = [(out, "the cat", "en"), (trained, "der Hund", None), (trained, "你好", None), (trained, "12 %", None),
+            (trained, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert [tuple(r) for r in language_mix.keep_known_languages(docs).collect()] == rows[:3]
+
+
 def test_packed_pieces_cover_every_id_once(docs, empty):
     from tokenizers import Tokenizer
     from loanbook.llm.byte_tokens import default_tokenizer_path
