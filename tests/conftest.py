@@ -20,7 +20,7 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 TABLE_NAMES = ("customers", "loans", "loans_defaulters", "loans_repayments",
-               "landing_lines", "env_locations")
+               "landing_lines", "env_locations", "loan_ledger")
 
 
 def data_dir(name: str) -> str:
