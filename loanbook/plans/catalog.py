@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from loanbook import schemas
 from loanbook.sources import files
@@ -44,9 +45,12 @@ def register_tables(spark: SparkSession, locations: Mapping[str, str], database:
     return names
 
 
-def publish_table(spark: SparkSession, database: str, name: str, path: str) -> DataFrame:
+def publish_table(spark: SparkSession, database: str, name: str, path: str,
+                  schema: T.StructType | None = None) -> DataFrame:
     """Point the external parquet table ``database.name`` at the table written at ``path``.
 
+    ``schema`` is that of the dataset ``name`` unless given.
+
     Readers that opened the table earlier go on reading its former files, which
     are left in place.
     """
@@ -55,7 +59,8 @@ def publish_table(spark: SparkSession, database: str, name: str, path: str) -> D
         spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
         spark.catalog.refreshTable(f"{database}.{name}")
     else:
-        spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet", schema=schemas.schema(name))
+        spark.catalog.createTable(f"{database}.{name}", path=path, source="parquet",
+                                  schema=schema or schemas.schema(name))
     return spark.table(f"{database}.{name}")
 
 
