@@ -72,3 +72,13 @@ def with_normal_title(df: DataFrame, source: str, target: str) -> DataFrame:
 def is_blank_text(col: Column) -> Column:
     """True for text that is empty or only Unicode white space."""
     return F.regexp_like(col, F.lit(r"(?U)^\s*$"))
+
+
+#: Every Unicode white-space character.
+WHITE_SPACE = ("\t\n\x0b\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
+
+
+def normal_id(col: Column) -> Column:
+    """An id as typed by hand, without outer white space and in lower case."""
+    return F.lower(F.btrim(col, F.lit(WHITE_SPACE)))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -23,3 +23,10 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared root for one run of ``name``."""
     return f"{shared_root(spark)}/loanbook/{name}-{uuid.uuid4().hex}"
+
+
+def written_once(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written to a fresh folder and read back, so that several uses compute them once."""
+    folder = fresh_folder(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
