@@ -82,23 +82,25 @@ def latest_repayment_snapshot_job(spark: SparkSession, tables_dir: str, target:
                                            target or workspace.fresh_folder(spark, "repayments-latest"))
 
 
-def landed_winners(landed: DataFrame) -> DataFrame:
-    """One landed row per non-null loan_id: latest arrived_at, then greatest path, then line_no.
+def landed_winners(landed: DataFrame, dataset: str = "loans_repayments", key: str = "loan_id") -> DataFrame:
+    """One landed row per non-null ``key``: latest arrived_at, then greatest path, then line_no.
 
-    ``landed`` is the output of ``landing.parsed_lines`` for repayments.
+    ``landed`` has these three and the dataset's columns.
     """
-    row = F.struct(*[F.col(c) for c in REPAYMENT_COLUMNS])
+    row = F.struct(*[F.col(c) for c in schemas.columns(dataset)])
     order = F.struct("arrived_at", "path", "line_no")
-    return (landed.where(F.col("loan_id").isNotNull())
-            .groupBy("loan_id").agg(F.max_by(row, order).alias("row"))
+    return (landed.where(F.col(key).isNotNull())
+            .groupBy(key).agg(F.max_by(row, order).alias("row"))
             .select("row.*"))
 
 
-def merge_repayments(existing: DataFrame, landed: DataFrame) -> DataFrame:
-    """Existing rows whose loan_id is null or not landed, plus one winning landed row per loan_id."""
-    winners = landed_winners(landed)
-    kept = existing.select(*REPAYMENT_COLUMNS).join(winners.select("loan_id"), "loan_id", "left_anti")
-    return kept.select(*REPAYMENT_COLUMNS).unionByName(winners.select(*REPAYMENT_COLUMNS))
+def merge_landed(existing: DataFrame, landed: DataFrame, dataset: str = "loans_repayments",
+                 key: str = "loan_id") -> DataFrame:
+    """Existing rows whose ``key`` is null or not landed, plus one winning landed row per key."""
+    columns = schemas.columns(dataset)
+    winners = landed_winners(landed, dataset, key)
+    kept = existing.select(*columns).join(winners.select(key), key, "left_anti")
+    return kept.select(*columns).unionByName(winners.select(*columns))
 
 
 def upsert_repayments(spark: SparkSession, existing: DataFrame, lines: DataFrame, location: str,
@@ -110,7 +112,7 @@ def upsert_repayments(spark: SparkSession, existing: DataFrame, lines: DataFrame
     same table.
     """
     landed = landing.parsed_lines(landing.data_lines(lines, location), "loans_repayments")
-    merge_repayments(existing, landed).write.mode("overwrite").parquet(target)
+    merge_landed(existing, landed).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 

@@ -27,16 +27,16 @@ from loanbook.sources.tables import read_table
 
 
 def delivered_lines(lines: DataFrame, locations: Mapping[str, str]) -> DataFrame:
-    """dataset, path, line_no and text of the data files at the locations, without repeated deliveries."""
+    """dataset, path, arrived_at, line_no and text of the data files at the locations, without repeated deliveries."""
     dataset = F.coalesce(*(F.when(landing.under(F.col("path"), location), name)
                            for name, location in locations.items()))
     data = (lines.where(csv_line.is_data_file(F.col("path")))
-            .select(dataset.alias("dataset"), "path", "line_no", "text").where(F.col("dataset").isNotNull()))
+            .select(dataset.alias("dataset"), "path", "arrived_at", "line_no", "text").where(F.col("dataset").isNotNull()))
     return data.join(resent_files(lines).select("path"), "path", "left_anti")
 
 
 def judged_records(found: DataFrame) -> DataFrame:
-    """Records below their file's header: dataset, path, line_no, text, fields, header and why they are rejected.
+    """Records below their file's header: dataset, path, arrived_at, line_no, text, fields, header and why they are rejected.
 
     ``reason`` is null for accepted records, ``header`` where the header is
     repeated, ``field_count`` where the number of fields differs from the header's,
@@ -50,16 +50,27 @@ def judged_records(found: DataFrame) -> DataFrame:
               .when(F.coalesce(F.size("fields") != F.size("header"), F.lit(True)), "field_count"))
     return (join_spread(found, headers, "path").where(F.col("line_no") > F.col("header_line"))
             .withColumn("fields", csv_record.fields(F.col("text")))
-            .select("dataset", "path", "line_no", "text", "fields", "header", reason.alias("reason")))
+            .select("dataset", "path", "arrived_at", "line_no", "text", "fields", "header", reason.alias("reason")))
 
 
 def typed_records(judged: DataFrame, dataset: str) -> DataFrame:
-    """path, line_no and the typed columns of a dataset's accepted records. Columns no header names are null."""
+    """path, arrived_at, line_no and the typed columns of a dataset's accepted records. Columns no header names are null."""
     cells = {name: F.get("fields", (F.array_position("header", F.lit(name)) - 1).cast("int"))
              for name in schemas.columns(dataset)}
     return (judged.where((F.col("dataset") == dataset) & F.col("reason").isNull())
-            .select("path", "line_no", csv_record.typed_columns(cells, dataset).alias("row"))
-            .select("path", "line_no", "row.*"))
+            .select("path", "arrived_at", "line_no", csv_record.typed_columns(cells, dataset).alias("row"))
+            .select("path", "arrived_at", "line_no", "row.*"))
+
+
+def rejected_records(judged: DataFrame) -> DataFrame:
+    return judged.where(F.col("reason").isNotNull()).select("dataset", "path", "line_no", "reason", "text")
+
+
+def landed_records(spark: SparkSession, lines: DataFrame, locations: Mapping[str, str], folder: str) -> DataFrame:
+    """The records of :func:`delivered_lines`, put together once and written below ``folder``."""
+    found = records(delivered_lines(lines, locations))
+    found.write.partitionBy("dataset").parquet(f"{folder}/records")
+    return spark.read.schema(found.schema).parquet(f"{folder}/records")
 
 
 def ingest_by_header(spark: SparkSession, lines: DataFrame, locations: Mapping[str, str], database: str,
@@ -71,11 +82,10 @@ def ingest_by_header(spark: SparkSession, lines: DataFrame, locations: Mapping[s
     catalog's tables switch to them once all are written, so a rerun replaces the
     tables and a failed run leaves them as they were.
     """
-    records(delivered_lines(lines, locations)).write.partitionBy("dataset").parquet(f"{folder}/records")
-    found = spark.read.schema("path string, line_no long, text string, dataset string").parquet(f"{folder}/records")
-    tables = {name: typed_records(judged_records(found.where(F.col("dataset") == name)), name) for name in locations}
-    tables["rejected_records"] = (judged_records(found).where(F.col("reason").isNotNull())
-                                  .select("dataset", "path", "line_no", "reason", "text"))
+    found = landed_records(spark, lines, locations, folder)
+    tables = {name: typed_records(judged_records(found.where(F.col("dataset") == name)), name).drop("arrived_at")
+              for name in locations}
+    tables["rejected_records"] = rejected_records(judged_records(found))
     for name, table in tables.items():
         table.write.parquet(f"{folder}/{name}")
     catalog.create_database(spark, database, f"{folder}/database")
