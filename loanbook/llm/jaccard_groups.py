@@ -31,12 +31,13 @@ from loanbook.llm.lineage import materialise, materialise_table
 from loanbook.llm.shingles import mix, shingle_sets
 from loanbook.sources.tables import read_table
 
-#: Counters of the rarity sketch, as a power of two.
+#: Counters of the rarity sketch, as a power of two, and the slices it is summed up in.
 SKETCH_BITS = 20
+SKETCH_SLICES = 64
 
 GROUP_DOCS = 64
 
-_SETS = "doc_id long, n_shingles long, print_a long, print_b long, sketch binary"
+_SETS = "doc_id long, n_shingles long, print_a long, print_b long, slice int, counts binary"
 
 
 def _counter(shingles: np.ndarray) -> np.ndarray:
@@ -44,28 +45,45 @@ def _counter(shingles: np.ndarray) -> np.ndarray:
 
 
 def _set_prints(docs: DataFrame, width: int) -> DataFrame:
-    """Size and 128-bit fingerprint of every document's set, and one packed sketch of each task."""
+    """Size and 128-bit fingerprint of every document's set, and the slices of one packed sketch of each task."""
+    columns = [c.split()[0] for c in _SETS.split(", ")]
+
     def prints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sketch = np.zeros(1 << SKETCH_BITS, np.int64)
+        sketch = np.zeros(1 << SKETCH_BITS, np.uint32)
         for batch in batches:
             rows = []
             for shingles in shingle_sets(batch["text"], width):
                 np.add.at(sketch, _counter(shingles), 1)
                 rows.append((len(shingles), *np.array([shingles.sum(), mix(~shingles).sum()], np.uint64).view(np.int64)))
             sizes = pd.DataFrame(rows, columns=["n_shingles", "print_a", "print_b"])
-            yield sizes.assign(doc_id=batch["doc_id"].array, sketch=None)[[c.split()[0] for c in _SETS.split(", ")]]
-        yield pd.DataFrame([(None, None, None, None, zlib.compress(sketch.astype("<u4").tobytes(), 1))],
-                           columns=[c.split()[0] for c in _SETS.split(", ")])
+            yield sizes.assign(doc_id=batch["doc_id"].array, slice=None, counts=None)[columns]
+        for number, counts in enumerate(np.split(sketch, SKETCH_SLICES)):
+            if counts.any():
+                yield pd.DataFrame([(None, None, None, None, number, zlib.compress(counts.tobytes(), 1))], columns=columns)
 
     return docs.select("doc_id", "text").mapInPandas(prints, _SETS)
 
 
 def _rarity(prints: DataFrame) -> np.ndarray:
-    """For every counter of the sketch, the class of its count, on a logarithmic scale."""
-    counts = (prints.where(F.col("sketch").isNotNull()).select("sketch").rdd
-              .map(lambda row: np.frombuffer(zlib.decompress(row[0]), "<u4").astype(np.int64))
-              .treeReduce(np.add))
-    return (4 * np.log2(counts + 1)).astype(np.uint8)
+    """For every counter of the sketch, the class of its count, on a logarithmic scale.
+
+    The slices of all tasks are summed up where they meet, one at a time. The
+    driver gets one byte a counter, a megabyte in all.
+    """
+    def total(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = {}
+        for batch in batches:
+            for number, counts in zip(batch["slice"], batch["counts"]):
+                sums[number] = sums.get(number, 0) + np.frombuffer(zlib.decompress(counts), np.uint32).astype(np.int64)
+        yield pd.DataFrame({"slice": list(sums), "classes": [(4 * np.log2(s + 1)).astype(np.uint8).tobytes()
+                                                             for s in sums.values()]})
+
+    found = (prints.where(F.col("slice").isNotNull()).select("slice", "counts").repartition(SKETCH_SLICES, "slice")
+             .mapInPandas(total, "slice int, classes binary").collect())
+    rarity = np.zeros((SKETCH_SLICES, (1 << SKETCH_BITS) // SKETCH_SLICES), np.uint8)
+    for row in found:
+        rarity[row["slice"]] = np.frombuffer(row["classes"], np.uint8)
+    return rarity.ravel()
 
 
 def spare(size, percent: int):
@@ -202,16 +220,16 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     link with nothing. Repeated rows link with each other; an empty table gives
     an empty result; other columns play no part.
     """
-    prints = materialise(_set_prints(docs, width))
+    prints = materialise_table(_set_prints(docs, width))
     key = ["print_a", "print_b", "n_shingles"]
-    rows = prints.where(F.col("sketch").isNull()).drop("sketch")
+    rows = prints.where(F.col("slice").isNull()).drop("slice", "counts")
     leaders = materialise(rows.where(F.col("n_shingles") > 0).groupBy(*key).agg(F.min("doc_id").alias("leader")))
 
-    leading = materialise(_leading_shingles(docs, width, percent, _rarity(prints))
-                          .join(leaders.select(F.col("leader").alias("doc_id")), "doc_id", "left_semi"))
-    postings = leading.select("doc_id", "size", F.explode("shingles").alias("shingle"))
-    shared = materialise(postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("n_docs")).where(F.col("n_docs") > 1))
-    hits = materialise(postings.join(shared, "shingle"))
+    leading = (_leading_shingles(docs, width, percent, _rarity(prints))
+               .join(leaders.select(F.col("leader").alias("doc_id")), "doc_id", "left_semi"))
+    postings = materialise_table(leading.select("doc_id", "size", F.explode("shingles").alias("shingle")))
+    shared = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("n_docs")).where(F.col("n_docs") > 1)
+    hits = materialise_table(postings.join(shared, "shingle"))
 
     members = materialise(_groups(materialise(_candidates(hits, percent))))
     groups = materialise(_packed_groups(docs, members.select("doc_id", "group_id"), width))
@@ -224,18 +242,37 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
             .select("doc_id", "n_shingles", "component_id").union(empty))
 
 
-def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def _with_row_key(docs: DataFrame, key: str, stored: bool) -> DataFrame:
+    """``docs`` with a number of its own for every row, the same whenever it is read.
+
+    Rows of stored files are numbered by file and place. There is a number per
+    file to hand out, as many as the driver lists anyway.
+    """
+    if not stored:
+        # Written once: numbered anew, a row could get another key.
+        return materialise_table(docs.withColumn(key, F.monotonically_increasing_id()))
+    path, place, number = (f"{key}_{part}" for part in ("path", "place", "number"))
+    placed = docs.select("*", F.col("_metadata.file_path").alias(path), F.col("_metadata.row_index").alias(place))
+    paths = sorted(row[0] for row in placed.select(path).distinct().collect())
+    files = docs.sparkSession.createDataFrame(list(enumerate(paths)), f"`{number}` long, `{path}` string")
+    return (placed.join(F.broadcast(files), path)
+            .withColumn(key, F.shiftleft(number, 40) + F.col(place)).drop(path, place, number))
+
+
+def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80, stored: bool = False) -> DataFrame:
     """``docs`` without near duplicates: of each component one row stays, that with the smallest ``doc_id``.
 
     Rows are told apart by a key of their own, so repeated rows, different texts
     under one id and null ids are fine: of equal ids any one row stays, and a
     null id comes after all others. Texts without a word all stay.
+
+    ``stored`` says that ``docs`` is a Parquet table just as it was read; its rows
+    are then known by their places in the files, and no copy is written.
     """
     key = "_row"
     while key in docs.columns:
         key = "_" + key
-    # Written once: numbered anew, a row could get another key.
-    keyed = materialise_table(docs.withColumn(key, F.monotonically_increasing_id()))
+    keyed = _with_row_key(docs, key, stored)
     found = similar_documents(keyed.select(F.col(key).alias("doc_id"), "text"), width, percent)
     ids = keyed.select(F.col(key).alias("row"), F.col("doc_id").alias("id"))
     kept = (found.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row")

@@ -80,12 +80,16 @@ def test_large_family_of_near_copies_spans_groups(spark):
     assert {r[0]: (r[1], r[2]) for r in found} == expected_components(texts, 3, 90)
 
 
-def test_one_row_of_each_stays_whatever_the_ids(spark):
+@pytest.mark.parametrize("stored", [False, True])
+def test_one_row_of_each_stays_whatever_the_ids(spark, scratch, stored):
     """Made-up rows: delivered twice, two texts under one id, null ids, and texts without a word."""
     a, b, c, d = (" ".join(f"{name}{i}" for i in range(30)) for name in "abcd")
     rows = [(5, a), (5, a), (5, b), (3, a), (None, c), (None, c), (None, d), (7, d), (8, None), (8, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    kept = [tuple(r) for r in jaccard_groups.keep_one_of_each(docs).collect()]
+    if stored:
+        docs.repartition(3).write.parquet(f"{scratch}/stored documents")
+        docs = spark.read.parquet(f"{scratch}/stored documents")
+    kept = [tuple(r) for r in jaccard_groups.keep_one_of_each(docs, stored=stored).collect()]
     assert Counter(kept) == Counter([(3, a), (5, b), (None, c), (7, d), (8, None), (8, "")])
 
 
