@@ -2,17 +2,19 @@
 
 The model is a trie of byte contexts learnt from all training texts: a byte is
 predicted from the four bytes before it; where they were never followed by it,
-the model escapes to the last three, then the last two, then to all bytes alike.
-An escape is as likely as the context has different followers, and followers of
-a longer context are excluded from the shorter one, since they would not have
-needed the escape. A unigram model of words gives a base score beside it.
+the model escapes to the last three, and so on down to no context, and at last to
+all bytes alike. An escape is as likely as the context has different followers,
+and followers of a longer context are excluded from the shorter one, since they
+would not have needed the escape. A unigram model of words gives a base score
+beside it.
 
 The trie grows with the corpus, so no task holds it all. Documents are dealt
-into blocks of bounded size, and trie and vocabulary into as many parts. Each
-block asks every part for just the contexts and words it contains, and each
-part, having the counts of all blocks, answers with their log-probabilities.
-What a block asks and what a part holds are both as large as a block's own
-vocabulary.
+into blocks of bounded size, and each block lists the contexts and words it
+contains, once each, with their counts. Equal ones are summed over all blocks
+before anything is done with them. Two bytes of context have a bounded number of
+continuations, so all that follows them fits in one task, which turns counts
+into log-probabilities; each block then gets those it listed. Counts of single
+bytes and pairs are one small table for all.
 """
 
 from __future__ import annotations
@@ -25,13 +27,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.llm.language_mix import held_out
-from loanbook.llm.lineage import materialise
-from loanbook.llm.shingles import mix, word_hashes
+from loanbook.llm.lineage import materialise_table
+from loanbook.llm.shingles import word_hashes
 from loanbook.sources.tables import read_table
 
-#: Length of the longest and of the shortest context.
+#: Length of the longest context, and of the shortest that the trie holds.
 ORDER, SHORTEST = 4, 2
 
+#: Entries of the trie that one task turns into log-probabilities, unless two bytes alone have more.
+PART_ENTRIES = 1 << 20
+
 #: Bytes that no UTF-8 text contains: before its first byte, and after its last.
 BEFORE, AFTER = b"\xff" * ORDER, b"\xfe"
 
@@ -95,47 +100,47 @@ def _added(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return distinct, np.bincount(at, values, len(distinct)).astype(values.dtype), at
 
 
-def word_part(words: np.ndarray, parts: int) -> np.ndarray:
-    return (words % _U(parts)).astype(np.int64)
-
-
-def gram_part(grams: np.ndarray, parts: int) -> np.ndarray:
-    """By the shortest context, so that a part has all that follows it and every longer one."""
-    return (mix(grams >> _U(8) & _U(256 ** SHORTEST - 1)) % _U(parts)).astype(np.int64)
-
-
-def log_probabilities(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def log_probabilities(grams: np.ndarray, counts: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """Natural log-probability of the last byte of each gram after the others.
 
     ``grams`` are distinct; together they hold all followers, with training
-    ``counts``, of every shortest context among them.
+    ``counts``, of every two-byte context among them. ``pairs`` counts in all
+    training texts how often each byte (row) is followed by each (column).
     """
-    result = np.zeros(len(grams))
-    open_ = np.ones(len(grams), bool)
+    result, open_ = np.zeros(len(grams)), np.ones(len(grams), bool)
     # What the longer context has excluded, for each gram: total count, followers.
     excluded, excluded_kinds = np.zeros(len(grams)), np.zeros(len(grams))
+
+    def settle(count, total, kinds) -> None:
+        left, left_kinds = total - excluded, kinds - excluded_kinds
+        known = open_ & (count > 0)
+        result[known] += np.log(count[known] / (left[known] + left_kinds[known]))
+        open_[known] = False
+        escapes = open_ & (left_kinds > 0)
+        result[escapes] += np.log(left_kinds[escapes] / (left[escapes] + left_kinds[escapes]))
+
+    byte, symbol = (grams >> _U(8) & _U(255)).astype(int), (grams & _U(255)).astype(int)
     for order in range(ORDER, SHORTEST - 1, -1):
         here = grams & _U(256 ** (order + 1) - 1)
         _, count, at = _added(here, counts.astype(float))
         first = np.unique(at, return_index=True)[1]
         seen = count > 0
         contexts, context_at = np.unique(here[first] >> _U(8), return_inverse=True)
-        total = np.bincount(context_at, count, len(contexts))[context_at][at]
-        kinds = np.bincount(context_at, seen, len(contexts))[context_at][at]
-        count, left = count[at], total - excluded
-        left_kinds = kinds - excluded_kinds
-        known = open_ & (count > 0)
-        result[known] += np.log(count[known] / (left[known] + left_kinds[known]))
-        open_ &= ~known
-        escapes = open_ & (left_kinds > 0)
-        result[escapes] += np.log(left_kinds[escapes] / (left[escapes] + left_kinds[escapes]))
+        of_context = lambda values: np.bincount(context_at, values, len(contexts))[context_at][at]
+        kinds = of_context(seen)
+        settle(count[at], of_context(count), kinds)
+        # The followers of this context, counted after the next shorter one.
         if order > SHORTEST:
-            # The followers of this context, counted after the next shorter one.
-            shorter = grams & _U(256 ** order - 1)
-            _, shorter_count, shorter_at = _added(shorter, counts.astype(float))
-            excluded = np.bincount(context_at, seen * shorter_count[shorter_at[first]], len(contexts))[context_at][at]
+            _, shorter_count, shorter_at = _added(grams & _U(256 ** order - 1), counts.astype(float))
+            excluded = of_context(seen * shorter_count[shorter_at[first]])
+        else:
+            excluded = of_context(seen * pairs[byte[first], symbol[first]])
         excluded_kinds = kinds
-    result[open_] -= np.log(SYMBOLS - excluded_kinds[open_])
+    singles, followed = pairs.sum(axis=0), pairs > 0
+    settle(pairs[byte, symbol], pairs.sum(axis=1)[byte], followed.sum(axis=1)[byte])
+    excluded, excluded_kinds = (followed @ singles)[byte], followed.sum(axis=1)[byte]
+    settle(singles[symbol], singles.sum(), (singles > 0).sum())
+    result[open_] -= np.log(SYMBOLS - (singles > 0).sum())
     return result
 
 
@@ -158,68 +163,59 @@ def score_documents(docs: DataFrame, training: Column, block_bytes: int = 8 << 2
     dealt = docs.select("doc_id", "text", F.coalesce(training, F.lit(False)).alias("training"),
                         F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks)).alias("block"))
 
-    def ask(block: pd.DataFrame) -> pd.DataFrame:
+    def list_items(block: pd.DataFrame) -> pd.DataFrame:
         texts, counted = _bytes(block["text"]), block["training"].to_numpy(bool)
-        words, word_counts = _distinct(texts, counted, text_tokens)
-        grams, gram_counts = _distinct(texts, counted, context_grams)
-        of_word, of_gram = word_part(words, blocks), gram_part(grams, blocks)
-        rows = []
-        for part in range(blocks):
-            w, g = of_word == part, of_gram == part
-            rows.append((block["block"].iloc[0], part, words[w].tobytes(), word_counts[w].tobytes(),
-                         grams[g].tobytes(), gram_counts[g].tobytes()))
-        return pd.DataFrame(rows, columns=["block", "part", "words", "word_counts", "grams", "gram_counts"])
-
-    def answer(part: pd.DataFrame) -> pd.DataFrame:
-        join = lambda name, kind: np.frombuffer(b"".join(part[name]), kind)
-        cut = lambda values, name: np.split(values, np.cumsum(part[name].map(len).to_numpy() // 8)[:-1])
-        _, word_counts, word_at = _added(join("words", _U), join("word_counts", np.int64))
-        grams, gram_counts, gram_at = _added(join("grams", _U), join("gram_counts", np.int64))
-        logs = log_probabilities(grams, gram_counts).astype(np.float32)
-        only_once = np.arange(len(part)) == 0
-        return pd.DataFrame({
-            "block": part["block"].to_numpy(), "part": part["part"].to_numpy(),
-            "word_counts": [v.tobytes() for v in cut(word_counts[word_at], "words")],
-            "gram_logs": [v.tobytes() for v in cut(logs[gram_at], "grams")],
-            "tokens": only_once * word_counts.sum(), "kinds": only_once * (word_counts > 0).sum()})
+        words, grams = (_distinct(texts, counted, split) for split in (text_tokens, context_grams))
+        return pd.DataFrame({"block": block["block"].iloc[0], "is_word": np.repeat([True, False], [len(words[0]), len(grams[0])]),
+                             "item": np.concatenate((words[0], grams[0])).view(np.int64),
+                             "count": np.concatenate((words[1], grams[1]))})
+
+    listed = materialise_table(dealt.groupBy("block").applyInPandas(
+        list_items, "block long, is_word boolean, item long, count long"))
+    counts = materialise_table(listed.groupBy("is_word", "item").agg(F.sum("count").alias("count")))
+    tokens, kinds, entries = counts.agg(F.coalesce(F.sum(F.when(F.col("is_word"), F.col("count"))), F.lit(0)),
+                                        F.count_if(F.col("is_word") & (F.col("count") > 0)), F.count_if(~F.col("is_word"))).first()
+    answers = listed.drop("count").join(_values(counts, max(least_blocks, entries // PART_ENTRIES)), ["is_word", "item"])
 
     def score(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        texts, answers = _bytes(block["text"]), answers.sort_values("part")
-        none = np.zeros(len(texts), bool)
-        back = lambda parts, name, kind: _in_order(parts, np.frombuffer(b"".join(answers[name]), kind))
-        words, grams = _distinct(texts, none, text_tokens)[0], _distinct(texts, none, context_grams)[0]
-        word_counts = back(word_part(words, blocks), "word_counts", np.int64)
-        gram_logs = back(gram_part(grams, blocks), "gram_logs", np.float32).astype(float)
+        texts, answers = _bytes(block["text"]), answers.sort_values("item")
+        words, grams = (answers[answers["is_word"] == side] for side in (True, False))
+        value = lambda known, items: known["value"].to_numpy()[np.searchsorted(known["item"].to_numpy(), items.view(np.int64))]
         found = []
         for _, some in _slices(texts):
             tokens, starts = text_tokens(some)
-            counts = word_counts[np.searchsorted(words, tokens)]
+            seen = value(words, tokens)
             items, gram_starts = context_grams(some)
-            found.append(np.stack([np.diff(np.append(starts, len(tokens))), np.add.reduceat(counts > 0, starts, dtype=int),
-                                   np.add.reduceat(np.log10(counts + 1), starts),
-                                   np.add.reduceat(gram_logs[np.searchsorted(grams, items)], gram_starts)]))
+            found.append(np.stack([np.diff(np.append(starts, len(tokens))), np.add.reduceat(seen > 0, starts, dtype=int),
+                                   np.add.reduceat(np.log10(seen + 1), starts),
+                                   np.add.reduceat(value(grams, items), gram_starts)]))
         n_tokens, n_known, word_logs, byte_logs = np.concatenate(found, axis=1)
         return pd.DataFrame({"doc_id": block["doc_id"], "n_tokens": n_tokens.astype(int), "n_known": n_known.astype(int),
                              "word_logs": word_logs, "score": byte_logs / np.log(10)})
 
-    answers = materialise(
-        dealt.groupBy("block").applyInPandas(
-            ask, "block long, part long, words binary, word_counts binary, grams binary, gram_counts binary")
-        .groupBy("part").applyInPandas(
-            answer, "block long, part long, word_counts binary, gram_logs binary, tokens long, kinds long"))
-    tokens, kinds = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
-    scored = dealt.groupBy("block").cogroup(answers.drop("tokens", "kinds").groupBy("block")).applyInPandas(
+    scored = dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
         score, "doc_id long, n_tokens long, n_known long, word_logs double, score double")
     return scored.select("doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
                          (F.col("word_logs") - F.col("n_tokens") * float(np.log10(tokens + kinds + 1))).alias("base_score"),
                          "score")
 
 
-def _in_order(parts: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Values that come part by part, in the order of their keys."""
-    result = np.empty_like(values)
-    result[np.argsort(parts, kind="stable")] = values
-    return result
+def _values(counts: DataFrame, parts: int) -> DataFrame:
+    """``is_word``, ``item`` and ``value``: a word's count, or a gram's natural log-probability."""
+    item, grams = F.col("item"), counts.where(~F.col("is_word"))
+    pairs = np.zeros((256, 256))
+    for last_two, count in grams.groupBy(item.bitwiseAND(0xFFFF)).agg(F.sum("count")).collect():
+        pairs[last_two >> 8, last_two & 255] = count
+    shared = counts.sparkSession.sparkContext.broadcast(pairs)
+
+    def logs(part: pd.DataFrame) -> pd.DataFrame:
+        found = log_probabilities(part["item"].to_numpy().astype(_U), part["count"].to_numpy(), shared.value)
+        return pd.DataFrame({"is_word": False, "item": part["item"], "value": found})
+
+    context = F.shiftright("item", 8).bitwiseAND(256 ** SHORTEST - 1)
+    return (grams.groupBy(F.pmod(F.xxhash64(context), F.lit(parts)).alias("part"))
+            .applyInPandas(logs, "is_word boolean, item long, value double")
+            .union(counts.where("is_word").select("is_word", "item", F.col("count").cast("double"))))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -226,7 +226,7 @@ def plain_context_log(contexts, text):
     total = 0.0
     for i in range(4, len(text)):
         excluded = set()
-        for order in (4, 3, 2):
+        for order in (4, 3, 2, 1, 0):
             followers = {k: n for k, n in contexts[text[i - order:i]].items() if k not in excluded}
             if not followers:
                 continue
@@ -250,7 +250,7 @@ def test_context_scores_equal_a_plain_trie(docs, empty):
     coded = [b"\xff" * 4 + (t or "").encode().lower() + b"\xfe" for t in texts]
     for i, text in enumerate(coded):
         for at in range(4, len(text) if i % 3 else 0):
-            for order in (4, 3, 2):
+            for order in (4, 3, 2, 1, 0):
                 contexts[text[at - order:at]][text[at]] += 1
     for i, own in enumerate(tokens):
         r = found[i]
