@@ -3,8 +3,11 @@
 Every line is judged on its own by three rules; lines that fail are removed,
 and a document that loses too much of its text is rejected as a whole:
 
-- punctuation: the line carries more markup-like symbols than prose does;
-- navigation: the line is a menu, i.e. words strung together by separators;
+- punctuation: the line carries more markup-like symbols than prose does, or it
+  breaks off with an ellipsis as many lines of the document do, like a page of teasers;
+- navigation: the line is a menu, i.e. words strung together by separators, or it
+  stands in a long run of lines of a few words that end no clause, a menu with one
+  entry a line. Short lists within prose and the lines of poems stay;
 - boilerplate: the line says little else than phrases of cookies, scripts,
   logins and the like, or repeats an earlier line of the document. A long line
   that holds such a phrase is prose and stays.
@@ -37,6 +40,10 @@ BOILERPLATE = (
     "todos los derechos reservados", "política de privacidad",
 )
 
+#: What a line of prose or verse ends with, and a line that breaks off.
+CLAUSE_ENDS = tuple(".!?:;,…。！？：；，\"'”’»)")
+ELLIPSES = ("...", "…")
+
 VERDICT_TYPE = ("text string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
                 "n_repeat_words long, base_failed boolean, kept boolean, n_lines long, "
                 "punctuation_lines long, navigation_lines long, boilerplate_lines long, lost_share double")
@@ -48,6 +55,9 @@ class LineRules:
 
     ``symbol_share``: a line fails with more symbols per character than this.
     ``separator_share``: a line is a menu with more lone separators per word than this.
+    ``menu_words`` and ``menu_lines``: so many lines in a row, each of at most so many words and none
+    ending a clause, are a menu too.
+    ``ellipsis_share``: lines that end in an ellipsis fail if they are more of the document's lines than this.
     ``phrase_share``: a line is boilerplate when its stock phrases hold more of its words than this.
     ``lost_share``: a document is rejected when it loses more of its word characters than this.
     ``min_words`` and ``repeat_percent``: a document is rejected with fewer words, or with a
@@ -56,6 +66,9 @@ class LineRules:
 
     symbol_share: float = 0.1
     separator_share: float = 0.2
+    menu_words: int = 3
+    menu_lines: int = 10
+    ellipsis_share: float = 0.3
     phrase_share: float = 0.25
     lost_share: float = 0.5
     min_words: int = 50
@@ -91,6 +104,24 @@ def repeated_window_words(words: list[bytes], width: int = 3) -> int:
     return covered
 
 
+def menu_entries(lines: list[str], rules: LineRules = LineRules()) -> set[int]:
+    """The positions of lines that belong to a menu with one entry a line. Blank lines don't end a menu."""
+    found, run = set(), []
+    for i, line in enumerate(lines):
+        line = line.strip(_ASCII_SPACE)
+        if not line:
+            continue
+        if line.endswith(CLAUSE_ENDS) or len(line.split(None, rules.menu_words)) > rules.menu_words:
+            run = []
+            continue
+        run.append(i)
+        if len(run) == rules.menu_lines:
+            found.update(run)
+        elif len(run) > rules.menu_lines:
+            found.add(i)
+    return found
+
+
 def judge_text(text: str | None, rules: LineRules = LineRules()) -> tuple:
     """One document's cleaned text, counts and verdict, in the order of ``VERDICT_TYPE``."""
     words: list[bytes] = []
@@ -99,7 +130,10 @@ def judge_text(text: str | None, rules: LineRules = LineRules()) -> tuple:
     word_chars = n_symbols = repeats = lost = 0
     kept_lines = []
     lines = (text or "").split("\n")
-    for line in lines:
+    menu = menu_entries(lines, rules) if len(lines) >= rules.menu_lines else ()
+    breaking_off = sum(line.rstrip(_ASCII_SPACE).endswith(ELLIPSES) for line in lines)
+    teasers = breaking_off > 1 and breaking_off > rules.ellipsis_share * len(lines)
+    for i, line in enumerate(lines):
         line_words = words_of(line)
         symbols = sum(map(line.count, SYMBOLS))
         n_symbols += symbols
@@ -113,9 +147,9 @@ def judge_text(text: str | None, rules: LineRules = LineRules()) -> tuple:
         chars = len(line) - sum(map(line.count, _ASCII_SPACE))
         word_chars += chars
         separators = sum(map(_SEPARATORS.__contains__, line_words))
-        if separators > rules.separator_share * len(line_words):
+        if i in menu or separators > rules.separator_share * len(line_words):
             rule = "navigation"
-        elif symbols > rules.symbol_share * chars:
+        elif symbols > rules.symbol_share * chars or teasers and line.rstrip(_ASCII_SPACE).endswith(ELLIPSES):
             rule = "punctuation"
         elif repeated or phrase_words(line) > rules.phrase_share * len(line_words):
             rule = "boilerplate"

@@ -114,6 +114,22 @@ def test_a_phrase_condemns_only_lines_that_say_little_else():
         assert judged[0] == article and judged[7] and judged[11] == 1
 
 
+def test_menus_and_teasers_fail_but_poems_and_lists_stay():
+    """All made up: a menu with an entry a line, a page of teasers, a poem, and a short list within prose."""
+    judged = lambda text: dict(zip((p.split()[0] for p in line_rules.VERDICT_TYPE.split(", ")), line_rules.judge_text(text)))
+    menu = [f"Entry {i}" for i in range(72)]
+    assert judged("\n\n".join(menu))["navigation_lines"] == 72 and not judged("\n".join(menu))["kept"]
+    prose = [" ".join(f"word{i}x{j}" for j in range(20)) + "." for i in range(6)]
+    mixed = judged("\n".join(prose[:3] + menu[:12] + prose[3:]))
+    assert mixed["kept"] and mixed["text"] == "\n".join(prose)
+    poem = "\n".join(f"line{i} of{i} some{i} made{i} up{i} poem{i}{',' * (i % 2)}" for i in range(24))
+    listed = "\n".join([prose[0], "You need:", "salt", "two eggs", "flour", "a pan", *prose[1:]])
+    for text in (poem, listed, "\n".join(prose) + "\nAnd then..."):
+        assert judged(text)["kept"] and judged(text)["text"] == text
+    teasers = judged("\n".join(line[:-1] + "..." for line in prose))
+    assert teasers["punctuation_lines"] == 6 and not teasers["kept"]
+
+
 def test_clean_documents_keeps_other_columns(spark):
     text = "\n".join(" ".join(f"w{i}x{j}" for j in range(12)) + "." for i in range(6))
     rows = spark.createDataFrame([(1, text + "\nclick here", 0, "clash"), (2, None, 0, "x")],
