@@ -224,9 +224,13 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     key = ["print_a", "print_b", "n_shingles"]
     rows = prints.where(F.col("slice").isNull()).drop("slice", "counts")
     leaders = materialise(rows.where(F.col("n_shingles") > 0).groupBy(*key).agg(F.min("doc_id").alias("leader")))
-
+    led = materialise_table(rows.join(leaders, key).select("doc_id", "n_shingles", "leader"))
+    # Copies are few, leaders many: leaving out the former seldom takes a shuffle of all leading shingles.
+    copies = materialise_table(led.groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("leader")).alias("leads"))
+                               .where(~F.col("leads")).select("doc_id"))
     leading = (_leading_shingles(docs, width, percent, _rarity(prints))
-               .join(leaders.select(F.col("leader").alias("doc_id")), "doc_id", "left_semi"))
+               .where(F.col("doc_id").isNotNull() & (F.col("size") > 0))
+               .join(copies, "doc_id", "left_anti"))
     postings = materialise_table(leading.select("doc_id", "size", F.explode("shingles").alias("shingle")))
     shared = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("n_docs")).where(F.col("n_docs") > 1)
     hits = materialise_table(postings.join(shared, "shingle"))
@@ -235,11 +239,10 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     groups = materialise(_packed_groups(docs, members.select("doc_id", "group_id"), width))
     found = connected_components(_links(groups, _pairs(hits, members, percent), percent))
 
-    classes = materialise(leaders.join(found.withColumnRenamed("node", "leader"), "leader", "left")
-                          .select(*key, F.coalesce("component", "leader").alias("component_id")))
+    classes = materialise_table(found.withColumnRenamed("node", "leader"))
     empty = rows.where(F.col("n_shingles") == 0).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return (rows.where(F.col("n_shingles") > 0).join(classes, key)
-            .select("doc_id", "n_shingles", "component_id").union(empty))
+    return (led.join(classes, "leader", "left")
+            .select("doc_id", "n_shingles", F.coalesce("component", "leader").alias("component_id")).union(empty))
 
 
 def _with_row_key(docs: DataFrame, key: str, stored: bool) -> DataFrame:
