@@ -235,7 +235,8 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     shared = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("n_docs")).where(F.col("n_docs") > 1)
     hits = materialise_table(postings.join(shared, "shingle"))
 
-    members = materialise(_groups(materialise(_candidates(hits, percent))))
+    # As tables, whose true size lets Spark spare the texts a shuffle when few documents have partners.
+    members = materialise_table(_groups(materialise_table(_candidates(hits, percent))))
     groups = materialise(_packed_groups(docs, members.select("doc_id", "group_id"), width))
     found = connected_components(_links(groups, _pairs(hits, members, percent), percent))
 
