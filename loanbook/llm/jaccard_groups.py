@@ -277,12 +277,14 @@ def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80, stored:
     while key in docs.columns:
         key = "_" + key
     keyed = _with_row_key(docs, key, stored)
-    found = similar_documents(keyed.select(F.col(key).alias("doc_id"), "text"), width, percent)
+    found = materialise_table(similar_documents(keyed.select(F.col(key).alias("doc_id"), "text"), width, percent)
+                              .select(F.col("doc_id").alias("row"), "component_id"))
     ids = keyed.select(F.col(key).alias("row"), F.col("doc_id").alias("id"))
-    kept = (found.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row")
-            .groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first"))
-            .select(F.col("first")["row"].alias(key)))
-    return keyed.join(kept, key, "left_semi").drop(key)
+    kept = (found.join(ids, "row").groupBy("component_id")
+            .agg(F.min(F.struct(F.col("id").isNull(), "id", "row")).alias("first")).select("first.row"))
+    # Fewer rows go than stay, so the texts seldom need a shuffle to be told apart.
+    dropped = materialise_table(found.join(kept, "row", "left_anti").select(F.col("row").alias(key)))
+    return keyed.join(dropped, key, "left_anti").drop(key)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
