@@ -9,7 +9,9 @@
 3. Leaders with enough shared leading shingles are partitioned into groups of
    similar documents of like length, of bounded size. The matrix says which
    leading shingles occur in which group; it bounds the overlap of the documents
-   of two groups, and only pairs of groups that can hold a link are opened.
+   of two groups, and only pairs of groups that can hold a link are opened. The
+   many groups of one family are first joined through a few of them, and only
+   groups that are still apart are compared with each other.
 4. In an opened pair, a document whose overlap with the union of the other
    group's shingles is too small for any member is passed over; the others are
    compared with the members exactly. Each pair of groups reports how its
@@ -35,8 +37,11 @@ from loanbook.sources.tables import read_table
 SKETCH_BITS = 20
 SKETCH_SLICES = 64
 
+#: Documents and shingles (of 8 bytes) that a group holds on average at most.
 GROUP_DOCS = 64
+GROUP_SHINGLES = 1 << 22
 
+_MEMBER = ("doc_id", "size", "group_id")
 _SETS = "doc_id long, n_shingles long, print_a long, print_b long, slice int, counts binary"
 
 
@@ -131,40 +136,73 @@ def _candidates(hits: DataFrame, percent: int) -> DataFrame:
             .select("doc_id", "size", F.col("most_shared")["shingle"].alias("home")))
 
 
-def _groups(candidates: DataFrame) -> DataFrame:
-    """``doc_id``, ``size`` and ``group_id``: by most shared shingle and like length, in parts of bounded size."""
-    like = ["home", "length_class"]
-    classed = candidates.withColumn("length_class", F.floor(F.log2("size") * 4))
-    parts = materialise(classed.groupBy(*like).agg(F.ceil(F.count(F.lit(1)) / GROUP_DOCS).alias("parts")))
-    return (classed.join(parts, like)
-            .select("doc_id", "size", F.xxhash64(*like, F.pmod(F.xxhash64("doc_id"), "parts")).alias("group_id")))
-
-
-def _pairs(hits: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``g`` < ``h`` of groups whose matrix columns and sizes allow a link between them."""
-    sizes = members.groupBy("group_id").agg(F.min("size").alias("low"), F.max("size").alias("high"))
-    matrix = materialise(hits.select("doc_id", "shingle").join(members, "doc_id")
-                         .select("shingle", "group_id").distinct().join(sizes, "group_id"))
-    named = lambda k: matrix.select("shingle", *(F.col(c).alias(k + c) for c in ("group_id", "low", "high")))
-    return (named("g_").join(named("h_"), "shingle")
-            .where((F.col("g_group_id") < F.col("h_group_id"))
-                   & (100 * F.col("g_high") >= percent * F.col("h_low"))
-                   & (100 * F.col("h_high") >= percent * F.col("g_low")))
-            .groupBy(F.col("g_group_id").alias("g"), F.col("h_group_id").alias("h"))
-            .agg(F.count(F.lit(1)).alias("n"), F.min(F.least("g_low", "h_low")).alias("low"))
+def _grouped(docs: DataFrame, *like: str) -> DataFrame:
+    """``docs`` with ``group_id`` and ``parts``: groups of documents alike in some columns, in parts of bounded size."""
+    room = F.greatest(F.count(F.lit(1)) / GROUP_DOCS, F.sum("size") / GROUP_SHINGLES)
+    parts = materialise(docs.groupBy(*like).agg(F.ceil(room).alias("parts")))
+    return (docs.join(parts, list(like))
+            .withColumn("group_id", F.xxhash64(*like, F.pmod(F.xxhash64("doc_id"), "parts"))))
+
+
+def _matrix(hits: DataFrame, members: DataFrame) -> DataFrame:
+    """The leading ``shingle``s of each ``group_id``, with its ``unit`` and its range of set sizes ``low``, ``high``."""
+    sizes = members.groupBy("group_id", "unit").agg(F.min("size").alias("low"), F.max("size").alias("high"))
+    return materialise(hits.select("doc_id", "shingle").join(members.select("doc_id", "group_id"), "doc_id")
+                       .select("shingle", "group_id").distinct().join(sizes, "group_id"))
+
+
+def _side(matrix: DataFrame, name: str, column: str) -> DataFrame:
+    """One side of a join of the matrix with itself: ``column`` and the others, named for the side."""
+    return matrix.select("shingle", F.col(column).alias(name),
+                         *(F.col(c).alias(f"{name}_{c}") for c in ("unit", "low", "high")))
+
+
+def _linkable(shared: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``g``, ``h`` with enough rows (shared shingles) and sizes that allow a link between them."""
+    return (shared.where((100 * F.col("g_high") >= percent * F.col("h_low"))
+                         & (100 * F.col("h_high") >= percent * F.col("g_low")))
+            .groupBy("g", "h").agg(F.count(F.lit(1)).alias("n"), F.min(F.least("g_low", "h_low")).alias("low"))
             .where(F.col("n") >= shared_leaders(F.col("low"), percent)).select("g", "h"))
 
 
+def _pairs(matrix: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``g`` < ``h`` of units that may hold a link."""
+    both = _side(matrix, "g", "unit").join(_side(matrix, "h", "unit"), "shingle")
+    return _linkable(both.where(F.col("g") < F.col("h")), percent)
+
+
+def _pairs_between_units(matrix: DataFrame, percent: int) -> DataFrame:
+    """The pairs of groups of different units that may hold a link.
+
+    Units are compared first, so the many groups of one unit never meet each other.
+    """
+    units = materialise(matrix.groupBy("shingle", "unit")
+                        .agg(F.min("low").alias("low"), F.max("high").alias("high"),
+                             F.max(F.col("unit") != F.col("group_id")).alias("wide")))
+    wide = units.where("wide").select("unit").distinct().withColumn("wide", F.lit(True))
+    pairs = materialise(_pairs(units, percent).join(wide.toDF("g", "g_wide"), "g", "left")
+                        .join(wide.toDF("h", "h_wide"), "h", "left")
+                        .select("g", "h", F.coalesce("g_wide", "h_wide", F.lit(False)).alias("wide")))
+    inside = (pairs.where("wide").select(F.col("g").alias("g_unit"), F.col("h").alias("h_unit"))
+              .join(_side(matrix, "g", "group_id"), "g_unit")
+              .join(_side(matrix, "h", "group_id"), ["h_unit", "shingle"]))
+    return pairs.where("not wide").select("g", "h").union(_linkable(inside, percent))
+
+
+def _packed(sets: DataFrame) -> DataFrame:
+    """One row per group of ``sets``: its documents' ids and shingles."""
+    return sets.groupBy("group_id", "known").agg(F.collect_list(F.struct("doc_id", "shingles")).alias("members"))
+
+
 def _packed_groups(docs: DataFrame, members: DataFrame, width: int) -> DataFrame:
-    """One row per group: its documents' ids, set sizes and shingles."""
+    """The groups with their documents' shingles; nothing is known of their links yet."""
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"group_id": batch["group_id"], "doc_id": batch["doc_id"],
+            yield pd.DataFrame({"group_id": batch["group_id"], "doc_id": batch["doc_id"], "known": False,
                                 "shingles": [s.tobytes() for s in shingle_sets(batch["text"], width)]})
 
-    return (docs.select("doc_id", "text").join(members, "doc_id")
-            .mapInPandas(sets, "group_id long, doc_id long, shingles binary")
-            .groupBy("group_id").agg(F.collect_list(F.struct("doc_id", "shingles")).alias("members")))
+    return _packed(docs.select("doc_id", "text").join(members.select("doc_id", "group_id"), "doc_id")
+                   .mapInPandas(sets, "group_id long, doc_id long, known boolean, shingles binary"))
 
 
 def similar_in_groups(left: list, right: list | None, percent: int) -> list[tuple[int, int]]:
@@ -197,7 +235,7 @@ def similar_in_groups(left: list, right: list | None, percent: int) -> list[tupl
 
 
 def _links(groups: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """Links between leaders, from within every group and from every opened pair of groups."""
+    """Links between leaders, from within every group not yet ``known`` and from every opened pair of groups."""
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         unpack = lambda members: [(m["doc_id"], m["shingles"]) for m in members]
         for batch in batches:
@@ -206,11 +244,66 @@ def _links(groups: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
                 yield pd.DataFrame(similar_in_groups(left, right, percent), columns=["a", "b"], dtype="int64")
 
     side = lambda key, name: groups.select(F.col("group_id").alias(key), F.col("members").alias(name))
-    within = groups.where(F.size("members") > 1).select(F.col("members").alias("left"))
+    within = groups.where(~F.col("known") & (F.size("members") > 1)).select(F.col("members").alias("left"))
     between = pairs.join(side("g", "left"), "g").join(side("h", "right"), "h").select("left", "right")
     return within.mapInPandas(compare, "a long, b long").union(between.mapInPandas(compare, "a long, b long"))
 
 
+def _family_links(groups: DataFrame, hits: DataFrame, large: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``component`` of documents in families of several groups, by a few comparisons a group.
+
+    Each group is compared with the first of its family, and the first groups of
+    the families with each other. That joins nearly all variants of one text;
+    links that it misses are left to the pairs of groups opened later.
+    """
+    firsts = materialise(large.groupBy("home", "length_class").agg(F.min("group_id").alias("g")))
+    rays = (large.select("home", "length_class", F.col("group_id").alias("h")).distinct()
+            .join(firsts, ["home", "length_class"]).where(F.col("g") != F.col("h")).select("g", "h"))
+    heads = large.join(firsts.select(F.col("g").alias("group_id")), "group_id", "left_semi")
+    between = _pairs(_matrix(hits, heads.withColumn("unit", F.col("group_id"))), percent)
+    own = groups.join(large.select("group_id").distinct(), "group_id", "left_semi")
+    return materialise_table(connected_components(_links(own, rays.union(between).distinct(), percent)))
+
+
+def _regrouped(large: DataFrame, found: DataFrame) -> DataFrame:
+    """New groups for documents of large families: those of one large component are a unit, in groups of their own."""
+    big = found.groupBy("component").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= GROUP_DOCS)
+    joined = found.join(big, "component").select(F.col("node").alias("doc_id"), "component")
+    placed = materialise_table(large.select("doc_id", "size", "home", "length_class").join(joined, "doc_id", "left"))
+    together = _grouped(placed.where(F.col("component").isNotNull()), "component", "length_class")
+    others = _grouped(placed.where(F.col("component").isNull()), "home", "length_class")
+    return materialise_table(together.select(*_MEMBER, F.xxhash64("component").alias("unit"))
+                             .union(others.select(*_MEMBER, F.col("group_id").alias("unit"))))
+
+
+def _leader_links(docs: DataFrame, hits: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links that connect all leaders which similar pairs connect.
+
+    A family of very many variants of one text fills many groups. Its documents
+    are first joined through a few of them; only pairs of groups that are still
+    apart are opened.
+    """
+    # As tables, whose true size lets Spark spare the texts a shuffle when few documents have partners.
+    candidates = (materialise_table(_candidates(hits, percent))
+                  .withColumn("length_class", F.floor(F.log2("size") * 4)))
+    members = materialise_table(_grouped(candidates, "home", "length_class").withColumn("unit", F.col("group_id")))
+    groups = materialise(_packed_groups(docs, members, width))
+    large = members.where(F.col("parts") > 1)
+    if large.isEmpty():
+        return _links(groups, _pairs(_matrix(hits, members), percent), percent)
+
+    found = _family_links(groups, hits, large, percent)
+    moved = _regrouped(large, found)
+    kept = groups.join(large.select("group_id").distinct(), "group_id", "left_anti")
+    sets = (groups.join(large.select("group_id").distinct(), "group_id", "left_semi")
+            .select(F.explode("members").alias("member")).select("member.*")
+            .join(moved.select("doc_id", "group_id", (F.col("unit") != F.col("group_id")).alias("known")), "doc_id"))
+    matrix = _matrix(hits, members.where(F.col("parts") == 1).select(*_MEMBER, "unit").union(moved))
+    groups = materialise(kept.unionByName(_packed(sets)))
+    return (_links(groups, _pairs_between_units(matrix, percent), percent)
+            .union(found.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+
+
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs`` (``doc_id``, ``text``).
 
@@ -235,11 +328,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     shared = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("n_docs")).where(F.col("n_docs") > 1)
     hits = materialise_table(postings.join(shared, "shingle"))
 
-    # As tables, whose true size lets Spark spare the texts a shuffle when few documents have partners.
-    members = materialise_table(_groups(materialise_table(_candidates(hits, percent))))
-    groups = materialise(_packed_groups(docs, members.select("doc_id", "group_id"), width))
-    found = connected_components(_links(groups, _pairs(hits, members, percent), percent))
-
+    found = connected_components(_leader_links(docs, hits, width, percent))
     classes = materialise_table(found.withColumnRenamed("node", "leader"))
     empty = rows.where(F.col("n_shingles") == 0).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
     return (led.join(classes, "leader", "left")

@@ -80,6 +80,31 @@ def test_large_family_of_near_copies_spans_groups(spark):
     assert {r[0]: (r[1], r[2]) for r in found} == expected_components(texts, 3, 90)
 
 
+@pytest.mark.parametrize("percent,pairs_a_group", [(80, 4), (90, 14)])
+def test_families_are_joined_through_few_groups(spark, monkeypatch, percent, pairs_a_group):
+    """Made-up families: variants of two texts that share a half, and a chain in which each text differs a little
+    more from the first. At 90 percent many variants have few partners; all pairs would be 26 a group."""
+    r, opened, links = random.Random(5), [], jaccard_groups._links
+    monkeypatch.setattr(jaccard_groups, "GROUP_DOCS", 8)
+    monkeypatch.setattr(jaccard_groups, "_links",
+                        lambda groups, pairs, percent: opened.append(pairs.count()) or links(groups, pairs, percent))
+    base = [f"w{i}" for i in range(120)]
+    near = base[:60] + [f"n{i}" for i in range(60)]
+    texts = []
+    for first, count in ((base, 240), (near, 120)):
+        for _ in range(count):
+            text = list(first)
+            for _ in range(r.randint(1, 3)):
+                text[r.randrange(120)] = f"v{r.randrange(1000)}"
+            texts.append(" ".join(text))
+    texts += [" ".join([f"c{j}" for j in range(i)] + base[i:]) for i in range(60)]
+    r.shuffle(texts)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = jaccard_groups.similar_documents(rows, 3, percent).collect()
+    assert {row[0]: (row[1], row[2]) for row in found} == expected_components(texts, 3, percent)
+    assert len(opened) == 2 and sum(opened) < pairs_a_group * len(texts) / 8, opened
+
+
 @pytest.mark.parametrize("stored", [False, True])
 def test_one_row_of_each_stays_whatever_the_ids(spark, scratch, stored):
     """Made-up rows: delivered twice, two texts under one id, null ids, and texts without a word."""
