@@ -21,7 +21,8 @@ from pyspark.sql.window import Window
 
 from loanbook.functions import dates
 from loanbook.operators.hot_keys import join_spread
-from loanbook.operators.loan_versions import BAD_STATUSES, EACH_LOAN_ONCE_SQL, GOOD_STATUSES, each_loan_once
+from loanbook.operators.loan_versions import (BAD_STATUSES, EACH_LOAN_ONCE_SQL, GOOD_STATUSES, each_loan_once,
+                                              identified_loans, unidentified_loans)
 from loanbook.operators.snapshots import LATEST_REPAYMENT_SNAPSHOT_SQL, latest_repayment_snapshot
 from loanbook.sources.tables import read_table
 
@@ -218,19 +219,18 @@ def delinquency_vs_outcome_job(spark: SparkSession, tables_dir: str) -> DataFram
 # ---------------------------------------------------------------- repayment by cohort
 
 def loans_with_latest_repayment(loans: DataFrame, repayments: DataFrame) -> DataFrame:
-    """Distinct loan rows with the latest snapshot's principal, interest and late fees received.
+    """Each loan once with the latest snapshot's principal, interest and late fees received.
 
-    The received amounts are null when the loan has no repayment row.
-
-    The snapshot side holds one row per loan_id, so the join never
-    multiplies loan rows; a loan_id repeated on the left is split by
-    adaptive execution's skew handling.
+    The received amounts are null when the loan has no repayment row. Both
+    sides of the join hold one row per loan_id and are partitioned by it;
+    loans without an id are added after the join.
     """
     principal = latest_repayment_snapshot(repayments).select(
         "loan_id", _double("total_rec_prncp").alias("principal_repaid"),
         _double("total_rec_int").alias("interest"), _double("total_rec_late_fee").alias("late_fees"),
         F.lit(True).alias("has_repayment"))
-    return each_loan_once(loans).join(principal, "loan_id", "left")
+    return (identified_loans(loans).join(principal, "loan_id", "left")
+            .unionByName(unidentified_loans(loans), allowMissingColumns=True))
 
 
 VINTAGE_REPAYMENT_CURVE_SQL = f"""
