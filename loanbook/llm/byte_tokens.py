@@ -45,6 +45,10 @@ def encoding_from_json(tokenizer_json: str) -> tiktoken.Encoding:
     merged = [vocab["".join(m.split(" ") if isinstance(m, str) else m)] for m in spec["model"]["merges"]]
     if any(a >= b for a, b in zip(merged, merged[1:])):
         raise ValueError("the tokenizer's ids do not follow the order of its merges")
+    split = spec.get("pre_tokenizer") or {}
+    if (spec.get("normalizer") or split.get("type") != "ByteLevel" or split.get("add_prefix_space")
+            or not split.get("use_regex", True)):
+        raise ValueError("the tokenizer changes or splits texts in another way than plain byte-level BPE")
     added = spec.get("added_tokens", ())
     if any(token.get(rule) for token in added for rule in ("single_word", "lstrip", "rstrip")):
         raise ValueError("the tokenizer's added tokens depend on the text around them")

@@ -1,5 +1,6 @@
 """Document operators against plain versions, on small invented texts and on the test tables."""
 
+import json
 import math
 import random
 import zlib
@@ -9,8 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loanbook.llm import (context_model, fit_packing, jaccard_groups, language_mix, line_rules, piece_counts,
-                          piece_models, piece_transducer, slack_packing)
+from loanbook.llm import (byte_tokens, context_model, fit_packing, jaccard_groups, language_mix, line_rules,
+                          piece_counts, piece_models, piece_transducer, slack_packing)
 from tests.conftest import data_dir
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -241,6 +242,15 @@ def test_id_matrix_round_trip(docs, empty):
     assert fit_packing.pack_sequences(empty).collect() == []
 
 
+@pytest.mark.parametrize("setting", [{"normalizer": {"type": "NFC"}}, {"pre_tokenizer": {"type": "Whitespace"}},
+                                     {"pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": True}}])
+def test_tokenizers_that_prepare_texts_otherwise_are_refused(setting):
+    spec = {"model": {"vocab": {"a": 0, "b": 1, "ab": 2}, "merges": ["a b"]},
+            "normalizer": None, "pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": False}}
+    with pytest.raises(ValueError, match="another way"):
+        byte_tokens.encoding_from_json(json.dumps(spec | setting))
+
+
 def test_pieces_equal_the_library(docs):
     import sentencepiece
     from sentencepiece import sentencepiece_model_pb2
