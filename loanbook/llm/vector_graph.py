@@ -3,7 +3,9 @@
 1. Equal vectors are one class, led by the smallest id, so popular vectors cost
    one row.
 2. Vectors are indexed in overlapping shards: in the nearest centroid's and in
-   those nearly as near. Shards that are too large are dealt out in parts.
+   those nearly as near. Shards that are too large are split in the same way by centroids of
+   their own. Where vectors lie too close together for that, the indexed ones are
+   dealt out in parts and those looked up in blocks, so that no task's group grows with the table.
 3. In each part every vector gets a short list of neighbours by robust pruning:
    near ones, but none that another neighbour already leads to. A vector's lists
    from all its shards are united.
@@ -14,13 +16,13 @@
    how many links a vector has and how its vectors hang together, never pairs.
 
 A bounded sample is also compared with all vectors outright; the share of its
-links that the graph found is the audited recall.
+links that the graph found is the audited recall. If it is too low, a wider search follows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -36,19 +38,22 @@ from loanbook.sources.tables import read_table
 class GraphSettings:
     """``link``: the least cosine of a link; ``spread``: of the vectors a search passes through.
 
-    ``shard_size``: vectors in a shard, on average before overlap; ``part_size``: indexed in one task;
-    ``max_centroids`` and ``audit`` bound the samples that are drawn; ``margin``: how much less
+    ``shard_size``: vectors in a shard, on average before overlap; ``part_size``: indexed in one
+    group; ``block_size``: looked up in one group; ``max_centroids``, ``max_finer`` (those of large
+    shards, in all) and ``audit`` bound the samples that are drawn; ``margin``: how much less
     near than the nearest a centroid may be for a vector to be indexed there as well;
     ``near``, ``far``: candidates for neighbours, by nearness and at random; ``degree``: neighbours
     kept; ``alpha``: how much nearer a neighbour must lead; ``beam``: width of the greedy search;
-    ``entries``: medoids that it may start from.
+    ``entries``: medoids that it may start from; ``recall``: the least share of links to be found.
     """
 
     link: float = 0.95
     spread: float = 0.88
     shard_size: int = 500
     part_size: int = 4000
+    block_size: int = 20_000
     max_centroids: int = 4096
+    max_finer: int = 65_536
     margin: float = 0.12
     near: int = 48
     far: int = 16
@@ -57,6 +62,12 @@ class GraphSettings:
     beam: int = 16
     entries: int = 64
     audit: int = 200
+    recall: float = 0.9
+
+    def wider(self) -> GraphSettings:
+        """Settings that find more, for more work."""
+        return replace(self, spread=self.spread - 0.08, margin=2 * self.margin, near=2 * self.near,
+                       degree=2 * self.degree, beam=2 * self.beam)
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -163,70 +174,112 @@ def _usable() -> Column:
     return F.coalesce(F.forall("embedding", good) & F.exists("embedding", lambda x: x != 0), F.lit(False))
 
 
+def _well_apart(units: Iterable[np.ndarray], wanted: int, nearest: float) -> np.ndarray:
+    """Up to ``wanted`` of the vectors, no two of them with a cosine of ``nearest`` or more."""
+    found: list[np.ndarray] = []
+    for vector in units:
+        if len(found) < wanted and (not found or max(np.dot(found, vector)) < nearest):
+            found.append(vector)
+    return np.array(found)
+
+
 def _spread_centroids(leaders: DataFrame, count: int, settings: GraphSettings) -> dict[int, np.ndarray]:
     """For each vector length, vectors of a sample that lie well apart."""
     wanted = min(settings.max_centroids, max(1, count // settings.shard_size))
     drawn = leaders.select("embedding").orderBy(F.xxhash64("leader")).limit(2 * wanted).toPandas()["embedding"]
-    centroids: dict[int, list[np.ndarray]] = {}
-    for vector in drawn:
-        vector = unit(np.asarray(vector, float)[None])[0]
-        others = centroids.setdefault(len(vector), [])
-        if len(others) < wanted and (not others or max(np.dot(others, vector)) < 0.7):
-            others.append(vector)
-    return {length: np.array(found) for length, found in centroids.items()}
+    return {length: _well_apart((unit(np.asarray(v, float)[None])[0] for v in same), wanted, 0.7)
+            for length, same in drawn.groupby(drawn.map(len))}
+
+
+def _nearest(centroids: np.ndarray, vector: np.ndarray, margin: float) -> list[int]:
+    """The position of the nearest centroid, then of those that are nearly as near."""
+    nearness = centroids @ vector
+    order = np.argsort(-nearness, kind="stable")
+    return order[nearness[order] >= nearness.max() - margin].tolist()
 
 
 def _shards(leaders: DataFrame, centroids: dict[int, np.ndarray], margin: float) -> DataFrame:
-    """``leader``, ``copies``, ``vector`` and the ``shards`` it is indexed in, its own first."""
+    """``leader``, ``copies`` and ``vector`` once for each ``shard`` it is indexed in; ``own``: the nearest one."""
     shared = leaders.sparkSession.sparkContext.broadcast(centroids)
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             vectors = [unit(np.asarray(v, float)[None])[0] for v in batch["embedding"]]
-            shards = []
-            for vector in vectors:
-                nearness = shared.value[len(vector)] @ vector if len(vector) in shared.value else np.zeros(1)
-                order = np.argsort(-nearness, kind="stable")
-                shards.append([int(i) * 100_000 + len(vector) for i in order[nearness[order] >= nearness.max() - margin]])
+            shards = [[i * 100_000 + len(v) for i in
+                       (_nearest(shared.value[len(v)], v, margin) if len(v) in shared.value else [0])] for v in vectors]
             yield pd.DataFrame({"leader": batch["leader"], "copies": batch["copies"],
                                 "vector": [v.tobytes() for v in vectors], "shards": shards})
 
-    return leaders.mapInPandas(assign, "leader long, copies long, vector binary, shards array<long>")
+    placed = leaders.mapInPandas(assign, "leader long, copies long, vector binary, shards array<long>")
+    return (placed.select("leader", "copies", "vector", F.posexplode("shards").alias("place", "shard"))
+            .withColumn("own", F.col("place") == 0).drop("place"))
+
+
+def _split_large(placed: DataFrame, settings: GraphSettings) -> DataFrame:
+    """``placed`` with shards of more than ``part_size`` vectors split by centroids of their own.
+
+    A shard whose vectors all lie close together stays whole.
+    """
+    sizes = placed.groupBy("shard").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > settings.part_size)
+    large = dict(map(tuple, sizes.collect()))
+    if not large:
+        return placed
+    share = max(2, settings.max_finer // len(large))
+    wanted = F.least(F.lit(share), F.ceil(F.col("size") / settings.shard_size))
+    drawn = (placed.join(sizes, "shard").where(F.pmod(F.xxhash64("leader", F.lit(2)), "size") < 2 * wanted)
+             .select("shard", "leader", "vector").toPandas().sort_values("leader"))
+    finer = {shard: _well_apart(_matrix(same["vector"]), min(share, -(-large[shard] // settings.shard_size)), 0.85)
+             for shard, same in drawn.groupby("shard")}
+    shared = placed.sparkSession.sparkContext.broadcast(finer)
+
+    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(cells=[
+                _nearest(shared.value[shard], np.frombuffer(vector), settings.margin) if shard in shared.value else [0]
+                for shard, vector in zip(batch["shard"], batch["vector"])])
+
+    columns = "leader long, copies long, vector binary, shard long, own boolean"
+    return (placed.mapInPandas(assign, f"{columns}, cells array<long>")
+            .select("*", F.posexplode("cells").alias("place", "cell"))
+            .select("leader", "copies", "vector", (F.col("shard") * 100_000 + F.col("cell")).alias("shard"),
+                    (F.col("own") & (F.col("place") == 0)).alias("own")))
+
+
+def _deal(placed: DataFrame, settings: GraphSettings) -> DataFrame:
+    """``placed`` with its shard's number of ``parts`` and ``blocks``, and the row's own ``part`` and ``block``."""
+    dealt = placed.groupBy("shard").agg(
+        F.ceil(F.count(F.lit(1)) / settings.part_size).alias("parts"),
+        F.greatest(F.lit(1), F.ceil(F.count_if("own") / settings.block_size)).alias("blocks"))
+    return (placed.join(dealt, "shard").withColumn("part", F.pmod(F.xxhash64("leader"), "parts"))
+            .withColumn("block", F.pmod(F.xxhash64("leader", F.lit(3)), "blocks")))
+
+
+def _lookup_groups(dealt: DataFrame, lists: DataFrame) -> DataFrame:
+    """Every part of a shard's index beside every block of the vectors to look up there."""
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    columns = ["shard", "part", "block", "leader", "copies", "vector", "neighbours", "is_query"]
+    index = dealt.join(lists, "leader").withColumn("block", every("blocks")).withColumn("is_query", F.lit(False))
+    asked = (dealt.where("own").withColumn("part", every("parts"))
+             .withColumn("neighbours", F.lit(None).cast("array<long>")).withColumn("is_query", F.lit(True)))
+    return index.select(columns).union(asked.select(columns))
 
 
 def _matrix(column: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(column), float).reshape(len(column), -1)
 
 
-def similar_vectors(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -> DataFrame:
-    """Links and components of every row of ``vectors`` (``vec_id``, ``embedding``).
-
-    Columns: ``vec_id``, ``n_links`` (other vectors of cosine ``settings.link`` or more),
-    ``component_id`` (the smallest id reachable by links, itself included), ``kept`` (whether it is
-    that one) and ``audited_recall`` (the same in every row; null without a link to find).
-    Vectors that are null, empty, zero or hold null or non-finite numbers link with
-    nothing, nor do vectors of different lengths. Repeated rows link with each other.
-    """
-    vectors = vectors.select("vec_id", "embedding")
-    leaders = materialise(vectors.where(_usable()).groupBy("embedding")
-                          .agg(F.min("vec_id").alias("leader"), F.count(F.lit(1)).alias("copies")))
+def _linked_classes(leaders: DataFrame, settings: GraphSettings) -> DataFrame:
+    """``embedding``, ``leader``, ``n_links`` and ``component_id`` of each class of equal vectors."""
     placed = materialise(_shards(leaders, _spread_centroids(leaders, leaders.count(), settings), settings.margin))
-    indexed = placed.select("leader", "copies", "vector", F.explode("shards").alias("shard"))
-    parts = materialise(indexed.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / settings.part_size).alias("parts")))
-    indexed = materialise(indexed.join(parts, "shard")
-                          .withColumn("part", F.pmod(F.xxhash64("leader"), "parts")).drop("parts"))
+    dealt = materialise(_deal(_split_large(placed, settings), settings))
 
     def build(part: pd.DataFrame) -> pd.DataFrame:
         ids = part["leader"].to_numpy()
         graph = robust_prune(_matrix(part["vector"]).astype(np.float32), settings)
         return pd.DataFrame({"leader": ids, "neighbours": list(ids[graph])})
 
-    lists = (indexed.groupBy("shard", "part").applyInPandas(build, "leader long, neighbours array<long>")
+    lists = (dealt.groupBy("shard", "part").applyInPandas(build, "leader long, neighbours array<long>")
              .groupBy("leader").agg(F.array_distinct(F.flatten(F.collect_list("neighbours"))).alias("neighbours")))
-    index = indexed.join(lists, "leader").withColumn("is_query", F.lit(False))
-    asked = (placed.withColumn("shard", F.col("shards")[0]).join(parts, "shard")
-             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .withColumn("neighbours", F.lit(None).cast("array<long>")).withColumn("is_query", F.lit(True)))
 
     def look_up(part: pd.DataFrame) -> pd.DataFrame:
         index, asked = part[~part["is_query"]], part[part["is_query"]]
@@ -254,16 +307,37 @@ def similar_vectors(vectors: DataFrame, settings: GraphSettings = GraphSettings(
         edges = links.edges(np.concatenate([ids, names]))
         return pd.concat([pd.DataFrame({"leader": names, "n_links": counts}), pd.DataFrame(edges, columns=["a", "b"])])
 
-    columns = ["shard", "part", "leader", "copies", "vector", "neighbours", "is_query"]
-    found = materialise(index.select(columns).union(asked.select(columns)).groupBy("shard", "part")
+    found = materialise(_lookup_groups(dealt, lists).groupBy("shard", "part", "block")
                         .applyInPandas(look_up, "leader long, n_links long, a long, b long"))
     own_place = found.where(F.col("a").isNotNull()).select("a", "b")
     components = connected_components(own_place).withColumnRenamed("node", "leader")
     counts = found.where(F.col("leader").isNotNull()).groupBy("leader").agg(F.sum("n_links").alias("found"))
-    classes = materialise(leaders.join(counts, "leader", "left").join(components, "leader", "left")
-                          .select("embedding", "leader", (F.col("found") + F.col("copies") - 1).alias("n_links"),
-                                  F.coalesce("component", "leader").alias("component_id")))
-    recall = audit_recall(leaders, classes, settings)
+    return materialise(leaders.join(counts, "leader", "left").join(components, "leader", "left")
+                       .select("embedding", "leader", (F.col("found") + F.col("copies") - 1).alias("n_links"),
+                               F.coalesce("component", "leader").alias("component_id")))
+
+
+def similar_vectors(vectors: DataFrame, settings: GraphSettings = GraphSettings()) -> DataFrame:
+    """Links and components of every row of ``vectors`` (``vec_id``, ``embedding``).
+
+    Columns: ``vec_id``, ``n_links`` (other vectors of cosine ``settings.link`` or more),
+    ``component_id`` (the smallest id reachable by links, itself included), ``kept`` (whether it is
+    that one) and ``audited_recall`` (the same in every row; null without a link to find).
+    Vectors that are null, empty, zero or hold null or non-finite numbers link with
+    nothing, nor do vectors of different lengths. Repeated rows link with each other. An empty
+    table gives an empty result. If two wider searches still find less than ``settings.recall``
+    of the audited links, an error is raised.
+    """
+    vectors = vectors.select("vec_id", "embedding")
+    leaders = materialise(vectors.where(_usable()).groupBy("embedding")
+                          .agg(F.min("vec_id").alias("leader"), F.count(F.lit(1)).alias("copies")))
+    for search_settings in (settings, settings.wider(), settings.wider().wider()):
+        classes = _linked_classes(leaders, search_settings)
+        recall = audit_recall(leaders, classes, search_settings)
+        if recall is None or recall >= settings.recall:
+            break
+    else:
+        raise RuntimeError(f"only {recall:.2f} of the audited links were found; raise margin, beam and degree")
     linked = vectors.where(_usable()).join(classes.drop("leader"), "embedding").select("vec_id", "n_links", "component_id")
     others = vectors.where(~_usable())
     return (linked.union(others.select("vec_id", F.lit(0).cast("long"), "vec_id"))

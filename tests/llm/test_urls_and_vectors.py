@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 
 from loanbook.llm import components, jaccard_groups, url_rules, vector_graph
 from tests.conftest import data_dir
@@ -65,3 +66,48 @@ def test_pipeline_keeps_clean_documents(spark):
               if len((texts[i] or "").split()) >= 60 and list(alike.values()).count(alike[i]) == 1]
     assert sum(i in left for i in single) >= 0.97 * len(single)
     assert not left & set(labels.doc_id[labels.quality == 0])
+
+
+def _hot_vectors(spark):
+    """Made-up vectors, half of them around one centre: some tight families there, and many loose ones."""
+    r = np.random.default_rng(8)
+    centre = r.normal(size=24)
+    families = [centre + 0.5 * r.normal(size=24) for _ in range(12)]
+    rows = [f + 0.1 * r.normal(size=24) for f in families for _ in range(50)] + list(r.normal(size=(600, 24)))
+    units = vector_graph.unit(np.array(rows))
+    return units, spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(units)], "vec_id long, embedding array<double>")
+
+
+def test_hot_centre_is_split_on_both_sides(spark):
+    units, table = _hot_vectors(spark)
+    settings = vector_graph.GraphSettings(shard_size=100, part_size=80, block_size=60)
+    leaders = table.selectExpr("vec_id leader", "1L copies", "embedding")
+    placed = vector_graph._shards(leaders, {24: units[:1]}, settings.margin)
+    dealt = vector_graph._deal(vector_graph._split_large(placed, settings), settings)
+    groups = vector_graph._lookup_groups(dealt, leaders.selectExpr("leader", "array(leader) neighbours"))
+    sizes = groups.groupBy("shard", "part", "block").agg({"is_query": "count"}).toPandas().iloc[:, -1]
+    assert sizes.max() <= 1.5 * (settings.part_size + settings.block_size)
+    assert dealt.where("own").count() == len(units)
+
+    near = units @ units.T >= 0.95
+    found = vector_graph.similar_vectors(table, settings).toPandas()
+    assert 0.95 * (near.sum() - len(units)) <= found.n_links.sum() <= near.sum() - len(units)
+
+
+def test_low_recall_widens_the_search_then_fails(spark, monkeypatch):
+    table = spark.createDataFrame([(1, [1.0, 0.0]), (2, [1.0, 0.01])], "vec_id long, embedding array<double>")
+    tried, recalls = [], [0.5, 0.95, 0.1, 0.2, 0.3]
+
+    def audit(leaders, classes, settings):
+        tried.append(settings.beam)
+        return recalls.pop(0)
+
+    monkeypatch.setattr(vector_graph, "audit_recall", audit)
+    assert {r["audited_recall"] for r in vector_graph.similar_vectors(table).collect()} == {0.95}
+    with pytest.raises(RuntimeError):
+        vector_graph.similar_vectors(table)
+    assert tried == [16, 32, 16, 32, 64]
+
+
+def test_no_vectors_give_no_rows(spark):
+    assert vector_graph.similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
