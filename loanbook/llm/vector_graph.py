@@ -3,9 +3,8 @@
 1. Equal vectors are one class, led by the smallest id, so popular vectors cost
    one row.
 2. Vectors are indexed in overlapping shards: in the nearest centroid's and in
-   those nearly as near. Shards that are too large are split in the same way by centroids of
-   their own. Where vectors lie too close together for that, the indexed ones are
-   dealt out in parts and those looked up in blocks, so that no task's group grows with the table.
+   those nearly as near. In a shard that is too large the indexed vectors are dealt out in
+   parts and those looked up in blocks, so that no task's group grows with the table.
 3. In each part every vector gets a short list of neighbours by robust pruning:
    near ones, but none that another neighbour already leads to. A vector's lists
    from all its shards are united.
@@ -39,8 +38,8 @@ class GraphSettings:
     """``link``: the least cosine of a link; ``spread``: of the vectors a search passes through.
 
     ``shard_size``: vectors in a shard, on average before overlap; ``part_size``: indexed in one
-    group; ``block_size``: looked up in one group; ``max_centroids``, ``max_finer`` (those of large
-    shards, in all) and ``audit`` bound the samples that are drawn; ``margin``: how much less
+    group; ``block_size``: looked up in one group; ``max_centroids`` and ``audit`` bound the
+    samples that are drawn; ``margin``: how much less
     near than the nearest a centroid may be for a vector to be indexed there as well;
     ``near``, ``far``: candidates for neighbours, by nearness and at random; ``degree``: neighbours
     kept; ``alpha``: how much nearer a neighbour must lead; ``beam``: width of the greedy search;
@@ -53,7 +52,6 @@ class GraphSettings:
     part_size: int = 4000
     block_size: int = 20_000
     max_centroids: int = 4096
-    max_finer: int = 65_536
     margin: float = 0.12
     near: int = 48
     far: int = 16
@@ -215,36 +213,6 @@ def _shards(leaders: DataFrame, centroids: dict[int, np.ndarray], margin: float)
             .withColumn("own", F.col("place") == 0).drop("place"))
 
 
-def _split_large(placed: DataFrame, settings: GraphSettings) -> DataFrame:
-    """``placed`` with shards of more than ``part_size`` vectors split by centroids of their own.
-
-    A shard whose vectors all lie close together stays whole.
-    """
-    sizes = placed.groupBy("shard").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > settings.part_size)
-    large = dict(map(tuple, sizes.collect()))
-    if not large:
-        return placed
-    share = max(2, settings.max_finer // len(large))
-    wanted = F.least(F.lit(share), F.ceil(F.col("size") / settings.shard_size))
-    drawn = (placed.join(sizes, "shard").where(F.pmod(F.xxhash64("leader", F.lit(2)), "size") < 2 * wanted)
-             .select("shard", "leader", "vector").toPandas().sort_values("leader"))
-    finer = {shard: _well_apart(_matrix(same["vector"]), min(share, -(-large[shard] // settings.shard_size)), 0.85)
-             for shard, same in drawn.groupby("shard")}
-    shared = placed.sparkSession.sparkContext.broadcast(finer)
-
-    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.assign(cells=[
-                _nearest(shared.value[shard], np.frombuffer(vector), settings.margin) if shard in shared.value else [0]
-                for shard, vector in zip(batch["shard"], batch["vector"])])
-
-    columns = "leader long, copies long, vector binary, shard long, own boolean"
-    return (placed.mapInPandas(assign, f"{columns}, cells array<long>")
-            .select("*", F.posexplode("cells").alias("place", "cell"))
-            .select("leader", "copies", "vector", (F.col("shard") * 100_000 + F.col("cell")).alias("shard"),
-                    (F.col("own") & (F.col("place") == 0)).alias("own")))
-
-
 def _deal(placed: DataFrame, settings: GraphSettings) -> DataFrame:
     """``placed`` with its shard's number of ``parts`` and ``blocks``, and the row's own ``part`` and ``block``."""
     dealt = placed.groupBy("shard").agg(
@@ -271,7 +239,7 @@ def _matrix(column: pd.Series) -> np.ndarray:
 def _linked_classes(leaders: DataFrame, settings: GraphSettings) -> DataFrame:
     """``embedding``, ``leader``, ``n_links`` and ``component_id`` of each class of equal vectors."""
     placed = materialise(_shards(leaders, _spread_centroids(leaders, leaders.count(), settings), settings.margin))
-    dealt = materialise(_deal(_split_large(placed, settings), settings))
+    dealt = materialise(_deal(placed, settings))
 
     def build(part: pd.DataFrame) -> pd.DataFrame:
         ids = part["leader"].to_numpy()

@@ -78,12 +78,12 @@ def _hot_vectors(spark):
     return units, spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(units)], "vec_id long, embedding array<double>")
 
 
-def test_hot_centre_is_split_on_both_sides(spark):
+def test_hot_centre_is_dealt_out_on_both_sides(spark):
     units, table = _hot_vectors(spark)
     settings = vector_graph.GraphSettings(shard_size=100, part_size=80, block_size=60)
     leaders = table.selectExpr("vec_id leader", "1L copies", "embedding")
     placed = vector_graph._shards(leaders, {24: units[:1]}, settings.margin)
-    dealt = vector_graph._deal(vector_graph._split_large(placed, settings), settings)
+    dealt = vector_graph._deal(placed, settings)
     groups = vector_graph._lookup_groups(dealt, leaders.selectExpr("leader", "array(leader) neighbours"))
     sizes = groups.groupBy("shard", "part", "block").agg({"is_query": "count"}).toPandas().iloc[:, -1]
     assert sizes.max() <= 1.5 * (settings.part_size + settings.block_size)
