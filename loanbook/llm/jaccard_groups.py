@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from loanbook.llm.components import Links, connected_components
 from loanbook.llm.lineage import materialise, materialise_table
 from loanbook.llm.shingles import mix, shingle_sets
+from loanbook.operators.id_filter import maybe_among
 from loanbook.sources.tables import read_table
 
 #: Counters of the rarity sketch, as a power of two, and the slices it is summed up in.
@@ -287,6 +288,8 @@ def _leader_links(docs: DataFrame, hits: DataFrame, width: int, percent: int) ->
     candidates = (materialise_table(_candidates(hits, percent))
                   .withColumn("length_class", F.floor(F.log2("size") * 4)))
     members = materialise_table(_grouped(candidates, "home", "length_class").withColumn("unit", F.col("group_id")))
+    # Most documents have no partner: their texts and shingles are left out before the joins that shuffle.
+    docs, hits = maybe_among(docs, members, "doc_id"), maybe_among(hits, members, "doc_id")
     groups = materialise(_packed_groups(docs, members, width))
     large = members.where(F.col("parts") > 1)
     if large.isEmpty():

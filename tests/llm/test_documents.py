@@ -81,6 +81,18 @@ def test_large_family_of_near_copies_spans_groups(spark):
     assert {r[0]: (r[1], r[2]) for r in found} == expected_components(texts, 3, 90)
 
 
+def test_texts_without_a_partner_are_not_joined(spark, monkeypatch):
+    """Made-up texts, of which only each fiftieth has a near copy."""
+    r, joined, packed_groups = random.Random(3), [], jaccard_groups._packed_groups
+    monkeypatch.setattr(jaccard_groups, "_packed_groups",
+                        lambda docs, *more: joined.append(docs.count()) or packed_groups(docs, *more))
+    texts = [" ".join(str(r.randrange(10**6)) for _ in range(80)) for _ in range(500)]
+    texts += [t + " end" for t in texts[::50]]
+    found = jaccard_groups.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 3, 90)
+    assert sorted(r["doc_id"] for r in found.collect() if r["component_id"] != r["doc_id"]) == list(range(500, 510))
+    assert 20 <= joined[0] < 30
+
+
 @pytest.mark.parametrize("percent,pairs_a_group", [(80, 4), (90, 14)])
 def test_families_are_joined_through_few_groups(spark, monkeypatch, percent, pairs_a_group):
     """Made-up families: variants of two texts that share a half, and a chain in which each text differs a little
