@@ -24,18 +24,20 @@ def ended_well(status: Column) -> Column:
     return F.coalesce(status.endswith("Fully Paid"), F.lit(False))
 
 
-def preferred_loan_rows(loans: DataFrame) -> DataFrame:
+def preferred_loan_rows(loans: DataFrame, last: str = LOAN_COLUMNS[-1]) -> DataFrame:
     """One row per non-null loan_id: a finished one before others, then the smallest in column order, nulls last.
 
-    The minimum is combined on every task before the shuffle by loan_id.
+    The minimum is combined on every task before the shuffle by loan_id. Columns
+    after ``last`` are left out; they only decide between rows equal up to it.
     """
+    columns = LOAN_COLUMNS[:LOAN_COLUMNS.index(last) + 1]
     status = F.col("loan_status")
     fields = [(~(ended_badly(status) | ended_well(status))).alias("_unfinished")]
-    for name in LOAN_COLUMNS[1:]:
+    for name in columns[1:]:
         fields += [F.col(name).isNull().alias(f"_null_{name}"), F.col(name)]
     best = (loans.where(F.col("loan_id").isNotNull()).groupBy(F.col("loan_id").alias("_key"))
             .agg(F.min(F.struct(*fields)).alias("_row")))
-    return best.select(*(F.col("_key" if name == "loan_id" else f"_row.{name}").alias(name) for name in LOAN_COLUMNS))
+    return best.select(*(F.col("_key" if name == "loan_id" else f"_row.{name}").alias(name) for name in columns))
 
 
 _NORMAL_ID_SQL = rf"lower(regexp_replace(member_id, '^[{text.WHITE_SPACE}]+|[{text.WHITE_SPACE}]+$', '', 'g'))"
@@ -66,11 +68,12 @@ def loan_master(loans: DataFrame, customers: DataFrame, repayments: DataFrame) -
     matched whatever the case and outer spaces of their ids. Loans and totals are
     shuffled once each, by loan; a borrower with very many loans is spread.
     """
-    chosen = preferred_loan_rows(loans).select(
+    chosen = preferred_loan_rows(loans, last="purpose").select(
         "loan_id", text.normal_id(F.col("member_id")).alias("member_id"), "funded_amnt", "int_rate",
         F.regexp_extract("term", r"(\d+)", 1).try_cast("int").alias("term_months"),
         dates.issue_month(F.col("issue_d")).alias("issue_month"), "loan_status", "purpose")
-    totals = latest_repayment_snapshot(repayments).select("loan_id", "total_rec_prncp", "total_rec_int", "total_pymnt")
+    totals = (latest_repayment_snapshot(repayments, last="total_pymnt")
+              .select("loan_id", "total_rec_prncp", "total_rec_int", "total_pymnt"))
     grades = member_grades(customers.withColumn("member_id", text.normal_id(F.col("member_id"))))
     return (join_spread(chosen.join(totals, "loan_id", "left"), grades, "member_id")
             .select(*chosen.columns, "grade", "total_rec_prncp", "total_rec_int", "total_pymnt"))

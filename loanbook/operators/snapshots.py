@@ -13,20 +13,21 @@ from pyspark.sql import functions as F
 
 from loanbook import schemas
 from loanbook.functions import dates
+from loanbook.operators.id_filter import with_mark
 from loanbook.sources import landing
 from loanbook.sources.tables import read_table
 
 REPAYMENT_COLUMNS = schemas.columns("loans_repayments")
 
 
-def latest_snapshot_key() -> list[Column]:
+def latest_snapshot_key(last: str = REPAYMENT_COLUMNS[-1]) -> list[Column]:
     """Fields of a struct whose minimum is the preferred row of a loan.
 
     Latest ``last_pymnt_d`` month first (rows without a month last), then the
     larger total_pymnt (nulls last; NaN counts as the largest value), then the
     smallest row comparing the columns in file order, nulls last. The month is
     parsed once per row; each repayment column appears once, so the minimum
-    carries the winning row itself.
+    carries the winning row itself, up to the column ``last``.
     """
     days = dates.mon_yyyy_index(F.col("last_pymnt_d"))
     paid = F.col("total_pymnt").cast("double")
@@ -34,7 +35,7 @@ def latest_snapshot_key() -> list[Column]:
               paid.isNull().alias("_no_paid"),
               (~F.isnan(paid)).alias("_not_nan"),
               F.when(~F.isnan(paid), -paid).alias("_paid")]
-    for name in REPAYMENT_COLUMNS:
+    for name in REPAYMENT_COLUMNS[:REPAYMENT_COLUMNS.index(last) + 1]:
         fields += [F.col(name).isNull().alias(f"_null_{name}"), F.col(name)]
     return fields
 
@@ -56,19 +57,22 @@ SELECT {", ".join(REPAYMENT_COLUMNS)} FROM ranked WHERE _rn = 1
 """
 
 
-def latest_repayment_snapshot(repayments: DataFrame) -> DataFrame:
+def latest_repayment_snapshot(repayments: DataFrame, last: str = REPAYMENT_COLUMNS[-1]) -> DataFrame:
     """One row per non-null loan_id: its latest snapshot, columns unchanged.
 
     The preference key is computed in a projection before the aggregate, and
     the aggregate is a plain ``min`` of one struct per row, combined partially
     on every task before the shuffle on loan_id.
+
+    Columns after ``last`` are left out. They only decide between rows that are
+    equal up to it, so callers that don't need them spare carrying them.
     """
     keyed = (repayments.where(F.col("loan_id").isNotNull())
-             .select(F.col("loan_id").alias("_key"), F.struct(*latest_snapshot_key()).alias("_pref")))
+             .select(F.col("loan_id").alias("_key"), F.struct(*latest_snapshot_key(last)).alias("_pref")))
     best = keyed.groupBy("_key").agg(F.min("_pref").alias("_pref"))
     # The grouping column itself is returned, so a join on loan_id needs no second shuffle.
     return best.select(*[F.col("_key" if name == "loan_id" else f"_pref.{name}").alias(name)
-                         for name in REPAYMENT_COLUMNS])
+                         for name in REPAYMENT_COLUMNS[:REPAYMENT_COLUMNS.index(last) + 1]])
 
 
 def write_latest_repayment_snapshot(spark: SparkSession, repayments: DataFrame, target: str) -> DataFrame:
@@ -96,11 +100,18 @@ def landed_winners(landed: DataFrame, dataset: str = "loans_repayments", key: st
 
 def merge_landed(existing: DataFrame, landed: DataFrame, dataset: str = "loans_repayments",
                  key: str = "loan_id") -> DataFrame:
-    """Existing rows whose ``key`` is null or not landed, plus one winning landed row per key."""
+    """Existing rows whose ``key`` is null or not landed, plus one winning landed row per key.
+
+    The winners are written once. Most existing rows are seen to stay without a
+    join, so only those that may be replaced are shuffled.
+    """
+    from loanbook.plans import workspace
     columns = schemas.columns(dataset)
-    winners = landed_winners(landed, dataset, key)
-    kept = existing.select(*columns).join(winners.select(key), key, "left_anti")
-    return kept.select(*columns).unionByName(winners.select(*columns))
+    winners = workspace.written_once(landed_winners(landed, dataset, key), f"landed-{dataset}")
+    marked = with_mark(existing.select(*columns), winners, key, "_maybe_landed")
+    kept = marked.where("_maybe_landed").join(winners.select(key), key, "left_anti")
+    return (marked.where("not _maybe_landed").select(*columns).unionByName(kept.select(*columns))
+            .unionByName(winners.select(*columns)))
 
 
 def upsert_repayments(spark: SparkSession, existing: DataFrame, lines: DataFrame, location: str,

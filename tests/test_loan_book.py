@@ -9,6 +9,7 @@ import pytest
 
 from conftest import data_dir
 from loanbook import schemas
+from loanbook.operators import snapshots
 from loanbook.operators.loan_master import loan_master
 from loanbook.plans import loan_book
 from loanbook.streaming import payment_totals
@@ -65,6 +66,31 @@ def test_landed_rows_replace_loaded_ones(spark):
     assert tables["loans_defaulters"].count() == 2 and tables["loans_repayments"].count() == 1
 
 
+def test_only_rows_that_may_be_replaced_are_joined(spark, monkeypatch):
+    joined, with_mark = [], snapshots.with_mark
+
+    def counted(rows, ids, key, mark):
+        marked = with_mark(rows, ids, key, mark)
+        joined.append(marked.where(mark).count())
+        return marked
+
+    monkeypatch.setattr(snapshots, "with_mark", counted)
+    loaded = spark.createDataFrame([totals(n, 1.0) for n in (None, None, *range(1000), *range(5))], REPAYMENTS)
+    landed = landed_repayments(spark, [("a", LATE, n, totals(n * 200, 2.0)) for n in range(6)] + [("a", LATE, 9, totals(None, 3.0))])
+    found = [(r["loan_id"], r["total_pymnt"]) for r in snapshots.merge_landed(loaded, landed).collect()]
+    kept = [(n, 1.0) for n in (None, None, *range(1000), *range(5)) if n is None or n % 200]
+    assert sorted(found, key=str) == sorted(kept + [(n * 200, 2.0) for n in range(6)], key=str)
+    assert 6 <= joined[0] < 20
+
+
+def test_rows_of_a_loan_are_chosen_alike_with_fewer_columns(spark):
+    rows = spark.createDataFrame([(n % 3, float(n % 2), None, 0.0, 5.0, float(n), m, None) for n, m in
+                                  enumerate(["Jan-2018", "Mar-2018", "Mar-2018", None, "Feb-2018", "Mar-2018", "Jan-2018"])], REPAYMENTS)
+    short = snapshots.latest_repayment_snapshot(rows, last="total_pymnt")
+    assert short.columns == [f.name for f in REPAYMENTS][:5]
+    assert sorted(map(tuple, short.collect()), key=str) == sorted((tuple(r)[:5] for r in snapshots.latest_repayment_snapshot(rows).collect()), key=str)
+
+
 def test_a_second_refresh_changes_nothing(spark):
     first = loan_book.refresh_loan_book_job(spark, data_dir("sf0.001"), database="refreshed").collect()
     sizes = {name: spark.table(f"refreshed.{name}").count() for name in (*schemas.DATASETS, "rejected_records")}
