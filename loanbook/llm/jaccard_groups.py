@@ -25,12 +25,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.llm.components import Links, connected_components
 from loanbook.llm.lineage import materialise, materialise_table
 from loanbook.llm.shingles import mix, shingle_sets
+from loanbook.llm.slices import slices
 from loanbook.operators.id_filter import maybe_among
 from loanbook.sources.tables import read_table
 
@@ -44,6 +46,8 @@ GROUP_SHINGLES = 1 << 22
 
 _MEMBER = ("doc_id", "size", "group_id")
 _SETS = "doc_id long, n_shingles long, print_a long, print_b long, slice int, counts binary"
+_ARROW_SETS = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("print_a", pa.int64()),
+                         ("print_b", pa.int64()), ("slice", pa.int32()), ("counts", pa.binary())])
 
 
 def _counter(shingles: np.ndarray) -> np.ndarray:
@@ -52,22 +56,21 @@ def _counter(shingles: np.ndarray) -> np.ndarray:
 
 def _set_prints(docs: DataFrame, width: int) -> DataFrame:
     """Size and 128-bit fingerprint of every document's set, and the slices of one packed sketch of each task."""
-    columns = [c.split()[0] for c in _SETS.split(", ")]
-
-    def prints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = np.zeros(1 << SKETCH_BITS, np.uint32)
-        for batch in batches:
+        for part in slices(batches):
             rows = []
-            for shingles in shingle_sets(batch["text"], width):
+            for shingles in shingle_sets(part["text"].to_pylist(), width):
                 np.add.at(sketch, _counter(shingles), 1)
                 rows.append((len(shingles), *np.array([shingles.sum(), mix(~shingles).sum()], np.uint64).view(np.int64)))
-            sizes = pd.DataFrame(rows, columns=["n_shingles", "print_a", "print_b"])
-            yield sizes.assign(doc_id=batch["doc_id"].array, slice=None, counts=None)[columns]
+            none = [None] * len(rows)
+            yield pa.record_batch([part["doc_id"], *zip(*rows), none, none], schema=_ARROW_SETS)
         for number, counts in enumerate(np.split(sketch, SKETCH_SLICES)):
             if counts.any():
-                yield pd.DataFrame([(None, None, None, None, number, zlib.compress(counts.tobytes(), 1))], columns=columns)
+                row = (None, None, None, None, number, zlib.compress(counts.tobytes(), 1))
+                yield pa.record_batch([[value] for value in row], schema=_ARROW_SETS)
 
-    return docs.select("doc_id", "text").mapInPandas(prints, _SETS)
+    return docs.select("doc_id", "text").mapInArrow(prints, _SETS)
 
 
 def _rarity(prints: DataFrame) -> np.ndarray:
@@ -111,17 +114,18 @@ def _leading_shingles(docs: DataFrame, width: int, percent: int, rarity: np.ndar
     """The leading shingles of each document: the rarest, ties by hash."""
     order = docs.sparkSession.sparkContext.broadcast(rarity)
 
-    def lead(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
             sizes, found = [], []
-            for shingles in shingle_sets(batch["text"], width):
+            for shingles in shingle_sets(part["text"].to_pylist(), width):
                 first = np.argsort(order.value[_counter(shingles)], kind="stable")
                 n = len(shingles)
                 sizes.append(n)
                 found.append(shingles[first[:int(spare(n, percent) + shared_leaders(n, percent))]].view(np.int64))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "size": sizes, "shingles": found})
+            yield pa.record_batch({"doc_id": part["doc_id"], "size": pa.array(sizes, pa.int64()),
+                                   "shingles": pa.array(found, pa.list_(pa.int64()))})
 
-    return docs.select("doc_id", "text").mapInPandas(lead, "doc_id long, size long, shingles array<long>")
+    return docs.select("doc_id", "text").mapInArrow(lead, "doc_id long, size long, shingles array<long>")
 
 
 def _candidates(hits: DataFrame, percent: int) -> DataFrame:
@@ -197,13 +201,14 @@ def _packed(sets: DataFrame) -> DataFrame:
 
 def _packed_groups(docs: DataFrame, members: DataFrame, width: int) -> DataFrame:
     """The groups with their documents' shingles; nothing is known of their links yet."""
-    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"group_id": batch["group_id"], "doc_id": batch["doc_id"], "known": False,
-                                "shingles": [s.tobytes() for s in shingle_sets(batch["text"], width)]})
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            found = [s.tobytes() for s in shingle_sets(part["text"].to_pylist(), width)]
+            yield pa.record_batch({"group_id": part["group_id"], "doc_id": part["doc_id"],
+                                   "known": pa.array([False] * len(found)), "shingles": pa.array(found, pa.binary())})
 
     return _packed(docs.select("doc_id", "text").join(members.select("doc_id", "group_id"), "doc_id")
-                   .mapInPandas(sets, "group_id long, doc_id long, known boolean, shingles binary"))
+                   .mapInArrow(sets, "group_id long, doc_id long, known boolean, shingles binary"))
 
 
 def similar_in_groups(left: list, right: list | None, percent: int) -> list[tuple[int, int]]:
@@ -237,17 +242,20 @@ def similar_in_groups(left: list, right: list | None, percent: int) -> list[tupl
 
 def _links(groups: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Links between leaders, from within every group not yet ``known`` and from every opened pair of groups."""
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = lambda members: [(m["doc_id"], m["shingles"]) for m in members]
-        for batch in batches:
-            rights = map(unpack, batch["right"]) if "right" in batch else [None] * len(batch)
-            for left, right in zip(map(unpack, batch["left"]), rights):
-                yield pd.DataFrame(similar_in_groups(left, right, percent), columns=["a", "b"], dtype="int64")
+        # A group may hold megabytes of shingles, so groups are unpacked one at a time.
+        for row in slices(batches, 1):
+            sides = {name: unpack(row[name][0].as_py()) for name in row.schema.names}
+            links = similar_in_groups(sides["left"], sides.get("right"), percent)
+            if links:
+                a, b = zip(*links)
+                yield pa.record_batch({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     side = lambda key, name: groups.select(F.col("group_id").alias(key), F.col("members").alias(name))
     within = groups.where(~F.col("known") & (F.size("members") > 1)).select(F.col("members").alias("left"))
     between = pairs.join(side("g", "left"), "g").join(side("h", "right"), "h").select("left", "right")
-    return within.mapInPandas(compare, "a long, b long").union(between.mapInPandas(compare, "a long, b long"))
+    return within.mapInArrow(compare, "a long, b long").union(between.mapInArrow(compare, "a long, b long"))
 
 
 def _family_links(groups: DataFrame, hits: DataFrame, large: DataFrame, percent: int) -> DataFrame:
@@ -316,6 +324,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     link with nothing. Repeated rows link with each other; an empty table gives
     an empty result; other columns play no part.
     """
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     prints = materialise_table(_set_prints(docs, width))
     key = ["print_a", "print_b", "n_shingles"]
     rows = prints.where(F.col("slice").isNull()).drop("slice", "counts")
@@ -350,7 +359,9 @@ def _with_row_key(docs: DataFrame, key: str, stored: bool) -> DataFrame:
     path, place, number = (f"{key}_{part}" for part in ("path", "place", "number"))
     placed = docs.select("*", F.col("_metadata.file_path").alias(path), F.col("_metadata.row_index").alias(place))
     paths = sorted(row[0] for row in placed.select(path).distinct().collect())
-    files = docs.sparkSession.createDataFrame(list(enumerate(paths)), f"`{number}` long, `{path}` string")
+    # From an Arrow table, which the JVM reads itself: a list of rows would start Python workers of another kind.
+    files = docs.sparkSession.createDataFrame(pa.table({number: pa.array(range(len(paths)), pa.int64()),
+                                                        path: pa.array(paths, pa.string())}))
     return (placed.join(F.broadcast(files), path)
             .withColumn(key, F.shiftleft(number, 40) + F.col(place)).drop(path, place, number))
 

@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanbook.llm.slices import slices
 from loanbook.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -132,7 +133,7 @@ def predict_language(spark: SparkSession, model: LanguageModel, text: Column | s
     @F.pandas_udf(PREDICTION)
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = LanguageModel(*shared.value)
-        for texts in batches:
+        for texts in slices(batches):
             yield pd.DataFrame([mixture(model, t) for t in texts],
                                columns=["lang_pred", "score", "languages", "shares"])
 

@@ -50,7 +50,7 @@ def _batches(texts: Iterable[str | None], size: int) -> Iterator[list[bytes]]:
         yield batch
 
 
-def shingle_sets(texts: Iterable[str | None], width: int, batch_bytes: int = 1 << 20) -> Iterator[np.ndarray]:
+def shingle_sets(texts: Iterable[str | None], width: int, batch_bytes: int = 1 << 17) -> Iterator[np.ndarray]:
     """The sorted distinct shingles of ``width`` words of each text.
 
     A text with fewer words has its whole sequence as its one shingle; without

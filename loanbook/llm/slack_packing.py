@@ -18,7 +18,9 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +31,7 @@ from loanbook.sources.tables import read_table
 WINDOW = 1024
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
-PLACES = "length long, first_rank long, last_rank long, copies long, first_sequence long, first_offset long"
+PLACES = ("length", "first_rank", "last_rank", "copies", "first_sequence", "first_offset")
 
 
 def cut_documents(docs: DataFrame, tokenizer_path: str | None = None, window: int = WINDOW) -> DataFrame:
@@ -126,7 +128,9 @@ def pack(pieces: DataFrame, window: int = WINDOW, part_rows: int = 100_000) -> D
               .join(starts, ["length", "_part"])
               .withColumn("_rank", F.col("_before") + F.col("_row")))
     # At most a few places for each length that a window can hold, whatever the corpus.
-    where = spark.createDataFrame(places(plan_windows(histogram, window)), PLACES).withColumnRenamed("length", "_length")
+    # From an Arrow table, which the JVM reads itself: a list of rows would start Python workers of another kind.
+    found = np.array(places(plan_windows(histogram, window)), np.int64).reshape(-1, len(PLACES))
+    where = spark.createDataFrame(pa.table(dict(zip(PLACES, found.T)))).withColumnRenamed("length", "_length")
     turn = F.col("_rank") - F.col("first_rank")
     return (ranked.join(F.broadcast(where), (F.col("length") == F.col("_length"))
                         & F.col("_rank").between(F.col("first_rank"), F.col("last_rank")))

@@ -3,15 +3,20 @@
 import json
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from loanbook.llm import (byte_tokens, context_model, fit_packing, jaccard_groups, language_mix, line_rules,
                           piece_counts, piece_models, piece_transducer, slack_packing)
+from loanbook.llm.shingles import shingle_sets
+from loanbook.llm.slices import slices
 from tests.conftest import data_dir
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -62,6 +67,25 @@ def expected_components(texts, width, percent):
     return {i: (len(sets[i]), component[i]) for i in range(len(texts))}
 
 
+def test_shingles_take_little_memory_beside_the_texts():
+    """Made-up texts of 4 MB in all; hashing them a megabyte at a time took ten times that megabyte and more."""
+    texts = [" ".join(f"{i}x{j}" for j in range(150)) for i in range(4_000)]
+    tracemalloc.start()
+    try:
+        assert sum(map(len, shingle_sets(texts, 5))) == 4_000 * 146
+        assert tracemalloc.get_traced_memory()[1] < 10 << 20
+    finally:
+        tracemalloc.stop()
+
+
+def test_slices_have_all_rows_in_order():
+    batches = [list(range(5)), [], [5], list(range(6, 13))]
+    parts = [part.column(0).to_pylist() for part in slices((pa.record_batch({"n": pa.array(b, pa.int64())}) for b in batches), 3)]
+    assert parts == [[0, 1, 2], [3, 4], [5], [6, 7, 8], [9, 10, 11], [12]]
+    series = [list(part) for part in slices((pd.Series(b, index=range(9, 9 + len(b)), dtype="int64") for b in batches), 3)]
+    assert series == parts
+
+
 @pytest.mark.parametrize("width,percent", [(3, 90), (5, 80), (1, 50)])
 def test_similar_documents_equal_all_pairs(docs, width, percent):
     found = jaccard_groups.similar_documents(docs, width, percent).collect()
